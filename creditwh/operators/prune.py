@@ -2,11 +2,16 @@
 
 A staged row is pruned when a non-NULL reference names no row of its parent.
 A NULL reference is kept, unless the parent is empty, in which case every
-row goes (``NULL NOT IN (empty set)`` is true).  Each check is one left
-equi-join against the parent's distinct keys; the aggregate that makes the
-keys distinct already hash-partitions them by key, so the join adds no
-exchange on that side.  "Is the parent empty" is an uncorrelated scalar
-subquery that stops at the first row, not a join.
+row goes (``NULL NOT IN (empty set)`` is true).
+
+Each check is a single equi-join against the parent's key set.  The key set
+is built in one pass over the parent: every parent row contributes its key
+and a NULL, and ``distinct`` collapses them, so the set holds exactly one
+NULL key when the parent has any row and none when it is empty.  Joining
+with null-safe equality (``<=>``) then keeps a NULL reference exactly when
+the parent is non-empty -- no extra scan, subquery or cross join.  The
+aggregate that makes the keys distinct combines map-side and already
+hash-partitions the keys, so the join adds no exchange on that side.
 
 The cascade runs parents first, so a child is checked against its
 already-pruned parent: districts -> accounts -> dispositions -> cards, and
@@ -15,28 +20,39 @@ accounts -> loans and payment orders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _parent_has_rows(parent: DataFrame) -> Column:
-    return parent.select(F.lit(1).alias("one")).limit(1).agg(F.count(F.lit(1))).scalar() > 0
+KEY = "__parent_key"
+
+
+def parent_key_set(parent: DataFrame, pk: str) -> DataFrame:
+    """Distinct parent keys plus one NULL key when the parent has any row.
+
+    Build it once per parent and pass the same DataFrame to every child
+    check, so Spark computes it once and reuses the exchange.
+    """
+    none = F.lit(None).cast(parent.schema[pk].dataType)
+    return parent.select(F.explode(F.array(F.col(pk), none)).alias(KEY)).distinct()
+
+
+def keep_referenced(child: DataFrame, fk: str, keys: DataFrame) -> DataFrame:
+    """Left-semi join of ``child.fk`` against a parent key set (null-safe)."""
+    return child.join(keys, child[fk].eqNullSafe(keys[KEY]), "left_semi")
 
 
 def reference_ok(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: does the row's ``fk`` survive the check against
     ``parent.pk``?"""
-    ref, hit = f"__ref_{flag}", f"__hit_{flag}"
-    keys = parent.select(F.col(pk).alias(ref)).distinct().withColumn(hit, F.lit(True))
-    joined = child.join(keys, child[fk] == keys[ref], "left")
-    ok = F.coalesce(F.col(hit), F.col(fk).isNull() & _parent_has_rows(parent))
-    return joined.withColumn(flag, ok).drop(ref, hit)
+    keys = parent_key_set(parent, pk).withColumn(flag, F.lit(True))
+    joined = child.join(keys, child[fk].eqNullSafe(keys[KEY]), "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(KEY)
 
 
 def prune_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Keep rows whose ``fk`` is NULL (parent not empty) or names a parent row."""
-    flag = f"__ok_{fk}"
-    return reference_ok(child, fk, parent, pk, flag).filter(F.col(flag)).drop(flag)
+    return keep_referenced(child, fk, parent_key_set(parent, pk))
 
 
 def prune_orphan_accounts(accounts: DataFrame, districts: DataFrame) -> DataFrame:
@@ -45,11 +61,8 @@ def prune_orphan_accounts(accounts: DataFrame, districts: DataFrame) -> DataFram
 
 def prune_dispositions(dispositions: DataFrame, persons: DataFrame, accounts: DataFrame) -> DataFrame:
     """Drop a disposition when either its client or its (kept) account is missing."""
-    flagged = reference_ok(dispositions, "client_id", persons, "client_id", "__ok_client")
-    flagged = reference_ok(flagged, "account_id", accounts, "account_id", "__ok_account")
-    return flagged.filter(F.col("__ok_client") & F.col("__ok_account")).drop(
-        "__ok_client", "__ok_account"
-    )
+    by_client = prune_orphans(dispositions, "client_id", persons, "client_id")
+    return prune_orphans(by_client, "account_id", accounts, "account_id")
 
 
 def prune_orphan_loans(loans: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -65,15 +78,24 @@ def prune_orphan_cards(cards: DataFrame, dispositions: DataFrame) -> DataFrame:
 
 
 def prune_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Run the whole cascade; persons and postings are checked, not pruned."""
+    """Run the whole cascade; persons and postings are checked, not pruned.
+
+    Each parent's key set is built once and shared by all its children.
+    """
     out = dict(tables)
-    out["accounts"] = prune_orphan_accounts(tables["accounts"], tables["districts"])
-    out["dispositions"] = prune_dispositions(
-        tables["dispositions"], tables["persons"], out["accounts"]
+    out["accounts"] = keep_referenced(
+        tables["accounts"], "district_id", parent_key_set(tables["districts"], "a1")
+    )
+    account_keys = parent_key_set(out["accounts"], "account_id")
+    by_client = keep_referenced(
+        tables["dispositions"], "client_id", parent_key_set(tables["persons"], "client_id")
+    )
+    out["dispositions"] = keep_referenced(by_client, "account_id", account_keys)
+    out["loans"] = keep_referenced(tables["loans"], "account_id", account_keys)
+    out["payment_orders"] = keep_referenced(tables["payment_orders"], "account_id", account_keys)
+    out["cards"] = keep_referenced(
+        tables["cards"], "disp_id", parent_key_set(out["dispositions"], "disp_id")
     )
-    out["loans"] = prune_orphan_loans(tables["loans"], out["accounts"])
-    out["payment_orders"] = prune_orphan_orders(tables["payment_orders"], out["accounts"])
-    out["cards"] = prune_orphan_cards(tables["cards"], out["dispositions"])
     return out
 
 

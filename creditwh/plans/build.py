@@ -123,3 +123,16 @@ def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
     ]
     return _count_rows({name: warehouse.table(name) for name in names}, "table")
 
+
+
+def quarantine_feed(checked_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store feed messages that pass every check apart from those that fail,
+    and return (seq, loan_id, problems) for the rejected ones."""
+    area = quarantine_area(warehouse).ensure()
+    stored = area.write_tables(
+        {
+            "loan_feed_accepted": checked_feed.filter(F.size("problems") == 0).drop("problems"),
+            "loan_feed_rejected": checked_feed.filter(F.size("problems") > 0),
+        }
+    )
+    return stored["loan_feed_rejected"].select("seq", "loan_id", "problems")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditwh.functions.labels import loan_status_label, transaction_direction
-from creditwh.operators import analytics, cleanse, conform, integrity, marts, prune
+from creditwh.operators import analytics, cleanse, conform, integrity, maintenance, marts, prune
 from creditwh.plans import build
 from creditwh.plans.layers import cleansed, loaded
 from creditwh.plans.load import load_operational_layer as load_layer
@@ -225,3 +225,88 @@ def refresh_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.write_table(_wide(spark, folder), "financial_analytics")
     return build.refresh_summary(warehouse)
 
+
+
+# -- incremental maintenance -----------------------------------------------------
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_extract(spark, folder, "loan_feed")
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_extract(spark, folder, "analytics_changes")
+
+
+def _summary(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.account_activity_summary(_wide(spark, folder))
+
+
+def _stored_state(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame, DataFrame]:
+    """Build and store the wide table and its summary; return both as stored."""
+    warehouse = Warehouse.for_session(spark)
+    wide = build.store_wide_table(_wide(spark, folder), warehouse)
+    return warehouse, wide, warehouse.table("account_activity_summary")
+
+
+def route_new_loans(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.route_new_loans(_wide(spark, folder), _feed(spark, folder))
+
+
+def upsert_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the wide table after applying the loan feed."""
+    warehouse, wide, _ = _stored_state(spark, folder)
+    return warehouse.write_table(maintenance.upsert_loans(wide, _feed(spark, folder)), "financial_analytics")
+
+
+def summary_on_insert(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.summary_on_insert(_summary(spark, folder), _changes(spark, folder))
+
+
+def summary_on_insert_keyed(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.summary_on_insert_keyed(_summary(spark, folder), _changes(spark, folder))
+
+
+def summary_on_update(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.summary_on_update(_summary(spark, folder), _changes(spark, folder))
+
+
+def summary_on_delete(spark: SparkSession, folder: str) -> DataFrame:
+    return maintenance.summary_on_delete(_summary(spark, folder), _changes(spark, folder))
+
+
+def apply_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the summary maintained from the whole change log."""
+    warehouse, _, summary = _stored_state(spark, folder)
+    maintained = maintenance.apply_change_log(summary, _changes(spark, folder))
+    return warehouse.write_table(maintained, "account_activity_summary")
+
+
+def propagate_new_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the wide table and summary after the loan feed's trigger cascade."""
+    warehouse, wide, summary = _stored_state(spark, folder)
+    new_wide, new_summary = maintenance.propagate_new_loans(wide, summary, _feed(spark, folder))
+    stored = warehouse.write_tables(
+        {"financial_analytics": new_wide, "account_activity_summary": new_summary}
+    )
+    return stored["account_activity_summary"]
+
+
+def incremental_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the exact summary after the loan feed, recomputing touched accounts."""
+    warehouse, wide, summary = _stored_state(spark, folder)
+    refreshed = maintenance.incremental_summary_refresh(wide, summary, _feed(spark, folder))
+    return warehouse.write_table(refreshed, "account_activity_summary")
+
+
+def summary_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    _, wide, summary = _stored_state(spark, folder)
+    feed = _feed(spark, folder)
+    _, maintained = maintenance.propagate_new_loans(wide, summary, feed)
+    refreshed = maintenance.incremental_summary_refresh(wide, summary, feed)
+    return maintenance.summary_drift_report(maintained, refreshed)
+
+
+def validate_loan_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the loan feed and store accepted and rejected messages apart."""
+    t = _loaded(spark, folder)
+    warehouse = Warehouse.for_session(spark)
+    return build.quarantine_feed(maintenance.feed_problems(_feed(spark, folder), t["loans"], t["accounts"]), warehouse)

@@ -6,7 +6,26 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditwh.schemas import EXTRACTS
+from creditwh.schemas import CHANGE_SCHEMA, EXTRACTS, LOAN_FEED_SCHEMA
+
+# Column layout of each raw extract as delivered.  Declaring it means the
+# reader never has to open file footers on the driver to infer it.
+RAW_SCHEMAS = {
+    "districts": "a1 bigint, a2 string, a3 string, a4 bigint, a5 int, a6 int, a7 int, a8 int, "
+    "a9 int, a10 double, a11 int, a12 string, a13 double, a14 int, a15 string, a16 int",
+    "accounts": "account_id bigint, district_id bigint, frequency string, date date",
+    "persons": "client_id bigint, birth_number string, district_id bigint",
+    "dispositions": "disp_id bigint, client_id bigint, account_id bigint, type string",
+    "loans": "loan_id bigint, account_id bigint, date string, amount double, duration int, "
+    "payments double, status string",
+    "payment_orders": "order_id bigint, account_id bigint, bank_to string, account_to bigint, "
+    "amount double, k_symbol string",
+    "postings": "trans_id bigint, account_id bigint, date string, type string, operation string, "
+    "amount double, balance double, k_symbol string, bank string, account string",
+    "cards": "card_id bigint, disp_id bigint, type string, issued string",
+    "loan_feed": LOAN_FEED_SCHEMA,
+    "analytics_changes": CHANGE_SCHEMA,
+}
 
 
 def extract_path(folder: str, name: str) -> str:
@@ -16,7 +35,9 @@ def extract_path(folder: str, name: str) -> str:
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one extract; columns are pruned and filters pushed by Spark."""
-    return spark.read.parquet(extract_path(folder, name))
+    schema = RAW_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(extract_path(folder, name))
 
 
 def read_extracts(
