@@ -13,10 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditwh.functions.labels import loan_status_label, transaction_direction
-from creditwh.operators import analytics, cleanse, conform, integrity, maintenance, marts, prune
+from creditwh.operators import (
+    analytics,
+    cleanse,
+    conform,
+    graph,
+    insight,
+    integrity,
+    maintenance,
+    marts,
+    prune,
+    risk,
+)
 from creditwh.plans import build
 from creditwh.plans.layers import cleansed, loaded
 from creditwh.plans.load import load_operational_layer as load_layer
+from creditwh.sources.delimited import load_csv_by_position, write_csv
 from creditwh.sources.extracts import read_extract, read_extracts
 from creditwh.sources.warehouse import Warehouse
 
@@ -310,3 +322,70 @@ def validate_loan_feed(spark: SparkSession, folder: str) -> DataFrame:
     t = _loaded(spark, folder)
     warehouse = Warehouse.for_session(spark)
     return build.quarantine_feed(maintenance.feed_problems(_feed(spark, folder), t["loans"], t["accounts"]), warehouse)
+
+
+# -- analyses ----------------------------------------------------------------------
+def plain_account_totals(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.plain_account_totals(t["accounts"], t["postings"], t["payment_orders"])
+
+
+def latest_transaction_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.latest_transaction_type(t["accounts"], t["postings"])
+
+
+def repayment_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.repayment_by_demographics(t["loans"], t["dispositions"], t["persons"], t["districts"])
+
+
+def repayment_by_account_activity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.repayment_by_account_activity(t["loans"], t["postings"])
+
+
+def repayment_by_client_age(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.repayment_by_client_age(t["loans"], t["dispositions"], t["persons"])
+
+
+def repayment_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.repayment_by_district(t["loans"], t["accounts"], t["districts"])
+
+
+def posting_amount_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.posting_amount_quantiles_by_region(t["postings"], t["accounts"], t["districts"])
+
+
+def approx_distinct_clients_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.approx_distinct_clients_by_region(t["dispositions"], t["persons"], t["districts"])
+
+
+def connected_borrower_groups(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return graph.connected_borrower_groups(t["dispositions"], t["loans"])
+
+
+def loan_default_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-sample default scores; the model fit on all loans is saved."""
+    warehouse = Warehouse.for_session(spark)
+    scores, model = risk.loan_default_model(_loaded(spark, folder))
+    model.write().save(f"{warehouse.run_folder}/models/loan_default")
+    return scores
+
+
+def running_loan_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    scores, _ = risk.running_loan_risk_scores(_loaded(spark, folder))
+    return scores
+
+
+# -- delimited files -------------------------------------------------------------------
+def export_cleansed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write cleansed postings as delimited files and read them back by position."""
+    postings = cleanse.normalize_posting_dates(read_extract(spark, folder, "postings"))
+    path = write_csv(postings, f"{Warehouse.for_session(spark).run_folder}/exports/postings")
+    return load_csv_by_position(spark, path, postings.schema, quoted=True)
