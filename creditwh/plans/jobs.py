@@ -10,6 +10,8 @@ namespace and return a DataFrame over what they stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditwh.functions.labels import loan_status_label, transaction_direction
@@ -30,7 +32,9 @@ from creditwh.plans.layers import cleansed, loaded
 from creditwh.plans.load import load_operational_layer as load_layer
 from creditwh.sources.delimited import load_csv_by_position, write_csv
 from creditwh.sources.extracts import read_extract, read_extracts
-from creditwh.sources.warehouse import Warehouse
+from creditwh.schemas import CHANGE_SCHEMA, LOAN_FEED_SCHEMA, SUMMARY_TABLE
+from creditwh.sources.warehouse import Warehouse, checkpoint_root
+from creditwh.streaming import jobs as streaming
 
 
 def _loaded(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -389,3 +393,25 @@ def export_cleansed_csv(spark: SparkSession, folder: str) -> DataFrame:
     postings = cleanse.normalize_posting_dates(read_extract(spark, folder, "postings"))
     path = write_csv(postings, f"{Warehouse.for_session(spark).run_folder}/exports/postings")
     return load_csv_by_position(spark, path, postings.schema, quoted=True)
+
+
+# -- streaming ---------------------------------------------------------------------
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/creditwh-streams/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stream_new_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the loan feed as a stream until it is drained; return the summary."""
+    wide = _wide(spark, folder)
+    root = _stream_root(spark, "new-loans")
+    feed = streaming.read_feed_stream(spark, folder, LOAN_FEED_SCHEMA, "loan_feed.parquet")
+    streaming.stream_new_loans(feed, wide, marts.account_activity_summary(wide), root).awaitTermination()
+    return streaming.current_table(spark, root, SUMMARY_TABLE)
+
+
+def stream_wide_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the wide-table change log as a stream until drained; return the summary."""
+    root = _stream_root(spark, "wide-changes")
+    changes = streaming.read_feed_stream(spark, folder, CHANGE_SCHEMA, "analytics_changes.parquet")
+    streaming.stream_wide_changes(changes, _summary(spark, folder), root).awaitTermination()
+    return streaming.current_table(spark, root, SUMMARY_TABLE)
