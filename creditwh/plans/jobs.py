@@ -359,6 +359,11 @@ def repayment_by_district(spark: SparkSession, folder: str) -> DataFrame:
     return insight.repayment_by_district(t["loans"], t["accounts"], t["districts"])
 
 
+def repayment_by_owner_card_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.repayment_by_owner_card_type(t["loans"], t["dispositions"], t["cards"])
+
+
 def posting_amount_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
     t = _loaded(spark, folder)
     return insight.posting_amount_quantiles_by_region(t["postings"], t["accounts"], t["districts"])

@@ -239,3 +239,10 @@ def test_feed_validation(spark, tables):
         (2, ["unknown_account"]),
         (3, ["duplicate_loan_id", "long_status"]),
     ]
+
+
+def test_repayment_by_owner_card_type(tables):
+    from creditwh.operators.insight import repayment_by_owner_card_type
+
+    out = repayment_by_owner_card_type(tables["loans"], tables["dispositions"], tables["cards"])
+    assert rows(out, "card_type", "n_pairs", "n_bad", "bad_rate", "total_amount") == [("gold", 1, 1, 1.0, 4800)]
