@@ -22,15 +22,49 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _text(label: str) -> str:
+    return label.replace("'", "")
+
+
+def whole_units_sql(value_sql: str, label: str) -> str:
+    """SQL for :func:`whole_units` over an SQL value expression."""
+    wide = f"try_cast({value_sql} AS DECIMAL(38,0))"
+    return (
+        f"CASE WHEN {value_sql} IS NOT NULL AND {wide} IS NULL "
+        f"THEN raise_error(concat('{_text(label)} is not a number: ', cast({value_sql} AS STRING))) "
+        f"WHEN abs({wide}) > {MAX_WHOLE} "
+        f"THEN raise_error(concat('{_text(label)} needs more than ten digits: ', cast({value_sql} AS STRING))) "
+        f"ELSE CAST({wide} AS {WHOLE}) END"
+    )
+
+
+def bounded_text_sql(value_sql: str, limit: int, label: str) -> str:
+    """SQL for :func:`bounded_text` over an SQL value expression."""
+    return (
+        f"CASE WHEN char_length({value_sql}) > {limit} "
+        f"THEN raise_error('{_text(label)} exceeds {limit} characters') ELSE {value_sql} END"
+    )
+
+
+def empty_to_null_sql(name: str) -> str:
+    return f"nullif({_name(name)}, '')"
+
+
 def whole_units(c: Column | str, name: str | None = None) -> Column:
     """Round a number (or numeric text) half away from zero to decimal(10,0).
 
     Fails on non-numeric text and on values that need more than ten digits.
     NULL stays NULL.
     """
+    label = name or "value"
+    if isinstance(c, str):
+        return F.expr(whole_units_sql(_name(c), label))
     raw = _col(c)
     wide = raw.try_cast("decimal(38,0)")
-    label = name or "value"
     return F.when(
         raw.isNotNull() & wide.isNull(),
         F.raise_error(F.concat(F.lit(f"{label} is not a number: "), raw.cast("string"))),
@@ -42,8 +76,10 @@ def whole_units(c: Column | str, name: str | None = None) -> Column:
 
 def bounded_text(c: Column | str, limit: int = TEXT_LIMIT, name: str | None = None) -> Column:
     """Keep text as is, failing when it exceeds ``limit`` characters."""
-    raw = _col(c)
     label = name or "text"
+    if isinstance(c, str):
+        return F.expr(bounded_text_sql(_name(c), limit, label))
+    raw = _col(c)
     return F.when(
         F.char_length(raw) > limit,
         F.raise_error(F.lit(f"{label} exceeds {limit} characters")),

@@ -41,6 +41,26 @@ def is_short_digit_code(c: Column | str) -> Column:
     return _col(c).rlike(_DIGITS_1_TO_6)
 
 
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _century_sql(yymmdd_sql: str) -> str:
+    return (
+        f"concat(CASE WHEN int(substring({yymmdd_sql}, 1, 2)) < {CENTURY_PIVOT} "
+        f"THEN '20' ELSE '19' END, {yymmdd_sql})"
+    )
+
+
+def yymmdd_to_date_sql(name: str) -> str:
+    raw = _name(name)
+    padded = f"lpad({raw}, 6, '0')"
+    return (
+        f"CASE WHEN {raw} RLIKE '^[0-9]{{1,6}}$' "
+        f"THEN try_to_date({_century_sql(padded)}, 'yyyyMMdd') END"
+    )
+
+
 def _with_century(yymmdd: Column) -> Column:
     yy = F.substring(yymmdd, 1, 2).cast("int")
     century = F.when(yy < CENTURY_PIVOT, F.lit("20")).otherwise(F.lit("19"))
@@ -52,6 +72,8 @@ def yymmdd_to_date(c: Column | str) -> Column:
 
     NULL, empty, non-digit, over-long and impossible values give NULL.
     """
+    if isinstance(c, str):
+        return F.expr(yymmdd_to_date_sql(c))
     raw = _col(c)
     padded = padded_yymmdd(raw)
     return F.when(

@@ -13,7 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditwh.functions.conform import CODE_LIMIT, bounded_text, empty_to_null, whole_units
+from creditwh.functions.conform import (
+    CODE_LIMIT,
+    TEXT_LIMIT,
+    bounded_text,
+    bounded_text_sql,
+    empty_to_null_sql,
+    whole_units,
+    whole_units_sql,
+)
 
 
 def conform_districts(districts: DataFrame) -> DataFrame:
@@ -69,14 +77,14 @@ def conform_postings(postings: DataFrame) -> DataFrame:
         "trans_id",
         "account_id",
         "date",
-        "type",
-        bounded_text(empty_to_null("operation"), name="operation_desc").alias("operation_desc"),
+        bounded_text("type", name="type").alias("type"),
+        F.expr(bounded_text_sql(empty_to_null_sql("operation"), TEXT_LIMIT, "operation_desc")).alias("operation_desc"),
         whole_units("amount", "amount").alias("amount"),
         whole_units("balance", "balance").alias("balance"),
-        bounded_text(empty_to_null("k_symbol"), name="k_symbol").alias("k_symbol"),
-        bounded_text(empty_to_null("bank"), name="bank").alias("bank"),
-        whole_units(empty_to_null("account"), "account").alias("account"),
-    ).withColumn("type", bounded_text("type", name="type"))
+        F.expr(bounded_text_sql(empty_to_null_sql("k_symbol"), TEXT_LIMIT, "k_symbol")).alias("k_symbol"),
+        F.expr(bounded_text_sql(empty_to_null_sql("bank"), TEXT_LIMIT, "bank")).alias("bank"),
+        F.expr(whole_units_sql(empty_to_null_sql("account"), "account")).alias("account"),
+    )
 
 
 def conform_cards(cards: DataFrame) -> DataFrame:

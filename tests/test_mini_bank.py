@@ -12,8 +12,12 @@ from creditwh.plans.layers import loaded
 from creditwh.schemas import CHANGE_SCHEMA, LOAN_FEED_SCHEMA, WIDE_COLUMNS
 
 
+def _null_safe(row):
+    return tuple((v is not None, v) for v in row)
+
+
 def rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=_null_safe)
 
 
 @pytest.fixture()
