@@ -70,3 +70,18 @@ def gender_from_birth_number(birth_number: Column | str) -> Column:
 def equals_ignore_case(c: Column | str, value: str) -> Column:
     """Case-insensitive equality with a constant, without trimming."""
     return F.lower(_col(c)) == value.lower()
+
+
+# Reference SQL (DuckDB, over the raw extracts as views) for the label jobs.
+LOAN_STATUS_LABELS_SQL = """
+SELECT loan_id, status,
+       CASE upper(status) WHEN 'A' THEN 'No problems' WHEN 'B' THEN 'Loan not paid'
+            WHEN 'C' THEN 'Running, OK' WHEN 'D' THEN 'Client in debt' ELSE 'No Loan' END AS loan_status
+FROM loans
+"""
+
+TRANSACTION_DIRECTIONS_SQL = """
+SELECT trans_id, type,
+       CASE upper(type) WHEN 'PRIJEM' THEN 'Credit' WHEN 'VYDAJ' THEN 'Debit' END AS direction
+FROM postings
+"""

@@ -146,3 +146,12 @@ def pruned_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB, over the raw extracts as views): the NOT IN rule as
+# written, which keeps NULL references unless the parent is empty.
+KEPT_ACCOUNTS_SQL = """
+SELECT * FROM accounts
+WHERE NOT coalesce(district_id NOT IN (SELECT a1 FROM districts), false)
+  AND (district_id IS NOT NULL OR EXISTS (SELECT 1 FROM districts))
+"""
