@@ -96,3 +96,46 @@ def account_activity_summary(wide: DataFrame) -> DataFrame:
 def view_sql(view: str, wide_table: str) -> str:
     """The ``SELECT`` of a published mart view over a stored wide table."""
     return MART_VIEWS[view].format(wide=wide_table)
+
+
+def exact_avg4_sql(expr: str) -> str:
+    """DuckDB SQL for a mean rounded half away from zero to four places,
+    computed on integers so no binary fraction can tip a tie."""
+    total = f"CAST(sum({expr}) AS HUGEINT)"
+    n = f"nullif(count({expr}), 0)"
+    units = f"sign({total}) * ((2 * abs({total}) * 10000 + {n}) // (2 * {n}))"
+    return f"CAST(CAST({units} AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(36,4))"
+
+
+# Reference SQL (DuckDB) for the marts and the summary, over the ``wide`` CTE.
+LOAN_ANALYSIS_REFERENCE_SQL = f"""
+SELECT account_id, loan_status, count(*) AS loan_count,
+       {exact_avg4_sql("loan_amount")} AS avg_loan_amount,
+       {exact_avg4_sql("loan_duration")} AS avg_loan_duration,
+       count(*) FILTER (WHERE loan_status = 'Client in debt') AS clients_in_debt
+FROM wide GROUP BY account_id, loan_status
+"""
+
+TRANSACTION_SUMMARY_REFERENCE_SQL = f"""
+SELECT account_id, transaction_type, count(transaction_type) AS transaction_count,
+       {exact_avg4_sql("transaction_total")} AS avg_transaction_amount
+FROM wide GROUP BY account_id, transaction_type
+"""
+
+CLIENT_DEMOGRAPHICS_REFERENCE_SQL = f"""
+SELECT client_region, count(client_id) AS total_clients,
+       {exact_avg4_sql("average_salary")} AS avg_salary,
+       {exact_avg4_sql("unemployment_rate_1995")} AS avg_unemployment_rate_1995,
+       {exact_avg4_sql("unemployment_rate_1996")} AS avg_unemployment_rate_1996,
+       {exact_avg4_sql("urban_inhabitants")} AS avg_urban_inhabitants_ratio
+FROM wide GROUP BY client_region
+"""
+
+ACTIVITY_SUMMARY_REFERENCE_SQL = f"""
+SELECT account_id, account_creation_date, account_frequency,
+       CAST(sum(transaction_total) AS DECIMAL(38,0)) AS total_transactions,
+       {exact_avg4_sql("order_total_amount")} AS avg_order_amount,
+       max(CASE WHEN loan_amount > 0 THEN 'Has Loan' ELSE 'No Loan' END) AS loan_presence,
+       max(CASE WHEN transaction_total > 0 THEN 'Active' ELSE 'Inactive' END) AS account_status
+FROM wide GROUP BY account_id, account_creation_date, account_frequency
+"""

@@ -211,6 +211,11 @@ def financial_analytics(spark: SparkSession, folder: str) -> DataFrame:
     return build.store_wide_table(_wide(spark, folder), warehouse)
 
 
+def wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide analytical table as a lazy plan over the extracts (nothing stored)."""
+    return _wide(spark, folder)
+
+
 # -- marts -------------------------------------------------------------------------
 def loan_analysis_mart(spark: SparkSession, folder: str) -> DataFrame:
     return marts.loan_analysis_mart(_wide(spark, folder))

@@ -36,3 +36,52 @@ def loaded(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def loaded_from_cleansed(cleansed_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return prune_tables(conformed(cleansed_tables))
+
+
+# Reference SQL (DuckDB, over the raw extracts as views): the loaded layer as
+# the load's statements state it -- markers to NULL, money rounded half away
+# from zero, dates decoded, and orphans deleted with NOT IN, whose NULL rules
+# keep NULL references unless the parent is empty.
+LOADED_TABLES_SQL = """
+ld_districts AS (
+    SELECT a1, a2, a3,
+           CAST(a10 AS DECIMAL(10,0)) AS a10, a11,
+           CAST(CAST(nullif(nullif(a12, '?'), '') AS DOUBLE) AS DECIMAL(10,0)) AS a12,
+           CAST(a13 AS DECIMAL(10,0)) AS a13
+    FROM districts
+),
+ld_accounts AS (
+    SELECT * FROM accounts
+    WHERE NOT coalesce(district_id NOT IN (SELECT a1 FROM districts), false)
+),
+ld_persons AS (
+    SELECT client_id, district_id,
+           CASE WHEN birth_number IS NULL THEN NULL
+                WHEN CAST(substr(lpad(birth_number, 6, '0'), 3, 2) AS INTEGER) > 50 THEN 'Female'
+                ELSE 'Male' END AS gender,
+           make_date(1900 + CAST(substr(lpad(birth_number, 6, '0'), 1, 2) AS INTEGER),
+                     CAST(substr(lpad(birth_number, 6, '0'), 3, 2) AS INTEGER) % 50,
+                     CAST(substr(lpad(birth_number, 6, '0'), 5, 2) AS INTEGER)) AS birth_date
+    FROM persons
+),
+ld_dispositions AS (
+    SELECT * FROM dispositions
+    WHERE NOT coalesce(client_id NOT IN (SELECT client_id FROM persons)
+                       OR account_id NOT IN (SELECT account_id FROM ld_accounts), false)
+),
+ld_loans AS (
+    SELECT loan_id, account_id, CAST(amount AS DECIMAL(10,0)) AS amount, duration, status FROM loans
+    WHERE NOT coalesce(account_id NOT IN (SELECT account_id FROM ld_accounts), false)
+),
+ld_orders AS (
+    SELECT order_id, account_id, CAST(amount AS DECIMAL(10,0)) AS amount FROM payment_orders
+    WHERE NOT coalesce(account_id NOT IN (SELECT account_id FROM ld_accounts), false)
+),
+ld_postings AS (
+    SELECT trans_id, account_id, type, CAST(amount AS DECIMAL(10,0)) AS amount FROM postings
+),
+ld_cards AS (
+    SELECT card_id, disp_id, type FROM cards
+    WHERE NOT coalesce(disp_id NOT IN (SELECT disp_id FROM ld_dispositions), false)
+)
+"""
