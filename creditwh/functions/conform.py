@@ -23,7 +23,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _name(c: str) -> str:
-    return "`" + c.replace("`", "``") + "`"
+    """SQL for a column name; a dotted name addresses a struct field."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in c.split("."))
 
 
 def _text(label: str) -> str:

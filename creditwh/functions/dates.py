@@ -42,7 +42,8 @@ def is_short_digit_code(c: Column | str) -> Column:
 
 
 def _name(c: str) -> str:
-    return "`" + c.replace("`", "``") + "`"
+    """SQL for a column name; a dotted name addresses a struct field."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in c.split("."))
 
 
 def _century_sql(yymmdd_sql: str) -> str:
@@ -61,6 +62,49 @@ def yymmdd_to_date_sql(name: str) -> str:
     )
 
 
+def card_issue_date_sql(name: str) -> str:
+    raw = _name(name)
+    head = f"substring({raw}, 1, 6)"
+    parsed = f"CASE WHEN {head} RLIKE '^[0-9]{{6}}$' THEN try_to_date({_century_sql(head)}, 'yyyyMMdd') END"
+    return (
+        f"CASE WHEN {raw} IS NOT NULL AND ({parsed}) IS NULL "
+        f"THEN raise_error(concat('invalid card issue stamp: ', {raw})) ELSE {parsed} END"
+    )
+
+
+def checked_birth_number_sql(name: str) -> str:
+    raw = _name(name)
+    return (
+        f"CASE WHEN {raw} IS NOT NULL AND NOT {raw} RLIKE '^[0-9]{{1,6}}$' "
+        f"THEN raise_error(concat('birth number is not 1 to 6 digits: ', {raw})) ELSE {raw} END"
+    )
+
+
+def birth_number_date_sql(name: str) -> str:
+    checked = checked_birth_number_sql(name)
+    padded = f"lpad({checked}, 6, '0')"
+    month = f"int(substring({padded}, 3, 2))"
+    text = (
+        f"concat('19', substring({padded}, 1, 2), "
+        f"lpad(string(CASE WHEN {month} > 50 THEN {month} - 50 ELSE {month} END), 2, '0'), "
+        f"substring({padded}, 5, 2))"
+    )
+    parsed = f"try_to_date({text}, 'yyyyMMdd')"
+    raw = _name(name)
+    return (
+        f"CASE WHEN {raw} IS NOT NULL AND {parsed} IS NULL "
+        f"THEN raise_error(concat('impossible birth date in birth number: ', {raw})) ELSE {parsed} END"
+    )
+
+
+def gender_sql(name: str) -> str:
+    checked = checked_birth_number_sql(name)
+    return (
+        f"CASE WHEN {checked} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN int(substring(lpad({_name(name)}, 6, '0'), 3, 2)) > 50 THEN 'Female' ELSE 'Male' END"
+    )
+
+
 def _with_century(yymmdd: Column) -> Column:
     yy = F.substring(yymmdd, 1, 2).cast("int")
     century = F.when(yy < CENTURY_PIVOT, F.lit("20")).otherwise(F.lit("19"))
@@ -86,6 +130,8 @@ def card_issue_date(c: Column | str) -> Column:
 
     A non-NULL stamp that yields no valid date fails the job.
     """
+    if isinstance(c, str):
+        return F.expr(card_issue_date_sql(c))
     raw = _col(c)
     head = F.substring(raw, 1, 6)
     parsed = F.when(
@@ -116,6 +162,8 @@ def birth_number_date(c: Column | str) -> Column:
 
     A non-NULL birth number that gives an impossible date fails the job.
     """
+    if isinstance(c, str):
+        return F.expr(birth_number_date_sql(c))
     raw = checked_birth_number(c)
     padded = padded_yymmdd(raw)
     month = F.substring(padded, 3, 2).cast("int")

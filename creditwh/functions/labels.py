@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditwh.functions.dates import birth_month_digits, checked_birth_number
+from creditwh.functions.dates import birth_month_digits, checked_birth_number, gender_sql
 
 # Loan status codes and their repayment labels; anything else reads NO_LOAN.
 LOAN_STATUS_LABELS = {
@@ -35,8 +35,29 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _quoted(c: str) -> str:
+    """SQL for a column name; a dotted name addresses a struct field."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in c.split("."))
+
+
+def loan_status_label_sql(value_sql: str) -> str:
+    """SQL for :func:`loan_status_label` over an SQL value expression."""
+    cases = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in LOAN_STATUS_LABELS.items())
+    return f"CASE upper({value_sql}) {cases} ELSE '{NO_LOAN}' END"
+
+
+def transaction_direction_sql(value_sql: str) -> str:
+    """SQL for :func:`transaction_direction` over an SQL value expression."""
+    return (
+        f"CASE upper({value_sql}) WHEN '{CREDIT_CODE}' THEN '{CREDIT}' "
+        f"WHEN '{DEBIT_CODE}' THEN '{DEBIT}' END"
+    )
+
+
 def loan_status_label(status: Column | str) -> Column:
     """Readable repayment label of a one-letter status; 'No Loan' otherwise."""
+    if isinstance(status, str):
+        return F.expr(loan_status_label_sql(_quoted(status)))
     code = F.upper(_col(status))
     expr = None
     for letter, label in LOAN_STATUS_LABELS.items():
@@ -46,6 +67,8 @@ def loan_status_label(status: Column | str) -> Column:
 
 def transaction_direction(type_code: Column | str) -> Column:
     """'Credit' for PRIJEM, 'Debit' for VYDAJ, NULL for anything else."""
+    if isinstance(type_code, str):
+        return F.expr(transaction_direction_sql(_quoted(type_code)))
     code = F.upper(_col(type_code))
     return F.when(code == CREDIT_CODE, F.lit(CREDIT)).when(code == DEBIT_CODE, F.lit(DEBIT))
 
@@ -60,6 +83,8 @@ def gender_from_birth_number(birth_number: Column | str) -> Column:
 
     A birth number that is not one to six digits fails the job.
     """
+    if isinstance(birth_number, str):
+        return F.expr(gender_sql(birth_number))
     checked = checked_birth_number(birth_number)
     month = birth_month_digits(checked)
     return F.when(checked.isNull(), F.lit(None).cast("string")).when(

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditwh.functions.conform import checked_number, marker_to_null
 from creditwh.functions.dates import birth_number_date, card_issue_date, yymmdd_to_date
 from creditwh.functions.labels import gender_from_birth_number
 
@@ -59,12 +58,23 @@ def clean_district_stats(districts: DataFrame) -> DataFrame:
     """
     return districts.withColumns(
         {
-            "a12": checked_number(marker_to_null("a12"), "double", "a12"),
-            "a15": checked_number(marker_to_null("a15"), "bigint", "a15"),
+            "a12": F.expr(marked_number_sql("a12", "double")),
+            "a15": F.expr(marked_number_sql("a15", "bigint")),
         }
     )
 
 
+def marked_number_sql(name: str, type_name: str) -> str:
+    """SQL: '?', '' and NULL to NULL, other text cast to ``type_name`` or fail."""
+    c = f"`{name}`"
+    value = f"try_cast({c} AS {type_name})"
+    return (
+        f"CASE WHEN {c} IS NULL OR {c} IN ('?', '') THEN CAST(NULL AS {type_name}) "
+        f"WHEN {value} IS NULL THEN raise_error(concat('{name} is not a number: ', {c})) "
+        f"ELSE {value} END"
+    )
+
+
 def cleanse_persons(persons: DataFrame) -> DataFrame:
     """Gender first, then the decoded birth date."""
     return decode_birth_dates(derive_client_gender(persons))

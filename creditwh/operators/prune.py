@@ -33,8 +33,7 @@ def parent_key_set(parent: DataFrame, pk: str) -> DataFrame:
     Build it once per parent and pass the same DataFrame to every child
     check, so Spark computes it once and reuses the exchange.
     """
-    none = F.lit(None).cast(parent.schema[pk].dataType)
-    return parent.select(F.explode(F.array(F.col(pk), none)).alias(KEY)).distinct()
+    return parent.selectExpr(f"explode(array(`{pk}`, NULL)) AS {KEY}").distinct()
 
 
 def keep_referenced(child: DataFrame, fk: str, keys: DataFrame) -> DataFrame:
