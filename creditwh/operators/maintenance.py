@@ -76,25 +76,24 @@ def _loan_figures(feed: DataFrame) -> DataFrame:
 def stub_rows(loans: DataFrame) -> DataFrame:
     """Wide rows for accounts the table lacks: loan figures, no account or
     client details, region 'Unknown', zero figures."""
-    zero = F.lit(0)
     values = {
-        "account_id": F.col("account_id"),
-        "loan_amount": F.col("loan_amount"),
-        "loan_duration": F.col("loan_duration"),
-        "loan_status": F.col("loan_status"),
-        "client_region": F.lit(UNKNOWN_REGION),
-        "urban_inhabitants": zero,
-        "average_salary": zero,
-        "unemployment_rate_1995": zero,
-        "unemployment_rate_1996": zero,
-        "transaction_total": zero,
-        "transaction_type": F.lit(NO_TRANSACTIONS),
-        "credit_card_type": F.lit(NO_CARD),
-        "order_total_amount": zero,
+        "account_id": "account_id",
+        "loan_amount": "loan_amount",
+        "loan_duration": "loan_duration",
+        "loan_status": "loan_status",
+        "client_region": f"'{UNKNOWN_REGION}'",
+        "urban_inhabitants": "0",
+        "average_salary": "0",
+        "unemployment_rate_1995": "0",
+        "unemployment_rate_1996": "0",
+        "transaction_total": "0",
+        "transaction_type": f"'{NO_TRANSACTIONS}'",
+        "credit_card_type": f"'{NO_CARD}'",
+        "order_total_amount": "0",
     }
-    return loans.select(
+    return loans.selectExpr(
         *[
-            values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+            f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
             for f in WIDE_SCHEMA.fields
         ]
     )
@@ -108,15 +107,12 @@ def upsert_loans(wide: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(F.max_by(F.struct("loan_amount", "loan_duration", "loan_status"), "seq").alias("w"))
     )
-    updated = wide.join(winners, "account_id", "left").select(
+    loan_columns = ("loan_amount", "loan_duration", "loan_status")
+    updated = wide.join(winners, "account_id", "left").selectExpr(
         *[
-            (
-                F.when(F.col("w").isNotNull(), F.col(f"w.{f.name}")).otherwise(F.col(f.name))
-                if f.name in ("loan_amount", "loan_duration", "loan_status")
-                else F.col(f.name)
-            )
-            .cast(f.dataType)
-            .alias(f.name)
+            f"CAST(CASE WHEN w IS NOT NULL THEN w.{f.name} ELSE {f.name} END AS {f.dataType.simpleString()}) AS {f.name}"
+            if f.name in loan_columns
+            else f.name
             for f in WIDE_SCHEMA.fields
         ]
     )
@@ -207,15 +203,15 @@ def propagate_new_loans(
     keyed = loans.filter(F.col("account_id").isNotNull()).join(per_account, "account_id", "left")
     events = _event_frame(
         keyed,
-        "L",
+        "'L'",
         {
-            "account_id": F.col("account_id"),
-            "seq": F.col("seq"),
-            "new_loan": F.col("loan_amount"),
-            "wide_rows": F.coalesce(F.col("wide_rows"), F.lit(0)),
-            "any_txn_positive": F.coalesce(F.col("any_txn_positive"), F.lit(False)),
-            "any_txn_null": F.lit(False),
-            "any_ord_null": F.lit(False),
+            "account_id": "account_id",
+            "seq": "seq",
+            "new_loan": "loan_amount",
+            "wide_rows": "coalesce(wide_rows, 0)",
+            "any_txn_positive": "coalesce(any_txn_positive, false)",
+            "any_txn_null": "false",
+            "any_ord_null": "false",
         },
     )
     null_rows = loans.filter(F.col("account_id").isNull()).select(

@@ -229,34 +229,30 @@ def fold_sorted_events(batches: Iterator[pd.DataFrame], keyed_inserts: bool) ->
         yield pd.DataFrame(out, columns=list(SUMMARY_COLUMNS))
 
 
-def _event_frame(df: DataFrame, kind, columns: dict) -> DataFrame:
-    names = [c.split()[0] for c in EVENT_COLUMNS.split(", ")]
-    types = {c.split()[0]: c.split()[1] for c in EVENT_COLUMNS.split(", ")}
+def _event_frame(df: DataFrame, kind_sql: str, columns: dict[str, str]) -> DataFrame:
+    """Project ``df`` to the event layout; ``columns`` maps event columns to
+    SQL over ``df`` and every other column is NULL."""
     exprs = []
-    for name in names:
-        if name == "kind":
-            exprs.append((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"))
-        elif name in columns:
-            exprs.append(columns[name].cast(types[name]).alias(name))
-        else:
-            exprs.append(F.lit(None).cast(types[name]).alias(name))
-    return df.select(*exprs)
+    for spec in EVENT_COLUMNS.split(", "):
+        name, type_name = spec.split()
+        value = kind_sql if name == "kind" else columns.get(name, "NULL")
+        exprs.append(f"CAST({value} AS {type_name}) AS {name}")
+    return df.selectExpr(*exprs)
 
 
 def summary_events(summary: DataFrame) -> DataFrame:
-    c = F.col
     return _event_frame(
         summary,
-        "S",
+        "'S'",
         {
-            "account_id": c("account_id"),
-            "seq": F.lit(FIRST_SEQ),
-            "row_date": c("account_creation_date"),
-            "row_freq": c("account_frequency"),
-            "total": c("total_transactions"),
-            "avg": c("avg_order_amount"),
-            "presence": c("loan_presence"),
-            "status": c("account_status"),
+            "account_id": "account_id",
+            "seq": str(FIRST_SEQ),
+            "row_date": "account_creation_date",
+            "row_freq": "account_frequency",
+            "total": "total_transactions",
+            "avg": "avg_order_amount",
+            "presence": "loan_presence",
+            "status": "account_status",
         },
     )
 
@@ -264,21 +260,19 @@ def summary_events(summary: DataFrame) -> DataFrame:
 def change_events(changes: DataFrame) -> DataFrame:
     """Events for wide-table changes: inserts and updates key on the new
     image's account, deletes on the old image's."""
-    c = F.col
-    account = F.when(c("op") == "D", c("old.account_id")).otherwise(c("new.account_id"))
     return _event_frame(
         changes,
-        c("op"),
+        "op",
         {
-            "account_id": account,
-            "seq": c("seq"),
-            "new_date": c("new.account_creation_date"),
-            "new_freq": c("new.account_frequency"),
-            "new_txn": c("new.transaction_total"),
-            "old_txn": c("old.transaction_total"),
-            "new_ord": c("new.order_total_amount"),
-            "old_ord": c("old.order_total_amount"),
-            "new_loan": c("new.loan_amount"),
+            "account_id": "CASE WHEN op = 'D' THEN old.account_id ELSE new.account_id END",
+            "seq": "seq",
+            "new_date": "new.account_creation_date",
+            "new_freq": "new.account_frequency",
+            "new_txn": "new.transaction_total",
+            "old_txn": "old.transaction_total",
+            "new_ord": "new.order_total_amount",
+            "old_ord": "old.order_total_amount",
+            "new_loan": "new.loan_amount",
         },
     )
 
