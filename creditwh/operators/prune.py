@@ -7,11 +7,12 @@ row goes (``NULL NOT IN (empty set)`` is true).
 Each check is a single equi-join against the parent's key set.  The key set
 is built in one pass over the parent: every parent row contributes its key
 and a NULL, and ``distinct`` collapses them, so the set holds exactly one
-NULL key when the parent has any row and none when it is empty.  Joining
-with null-safe equality (``<=>``) then keeps a NULL reference exactly when
-the parent is non-empty -- no extra scan, subquery or cross join.  The
-aggregate that makes the keys distinct combines map-side and already
-hash-partitions the keys, so the join adds no exchange on that side.
+NULL key when the parent has any row and none when it is empty.  Keys are
+compared null-safely, spelled out as the pair (``coalesce(key, 0)``,
+``key IS NULL``): a NULL reference then matches exactly when the parent is
+non-empty -- no extra scan, subquery or cross join.  The aggregate that makes
+the key set distinct is keyed on that same pair, so its output is already
+partitioned the way the join needs and the parent side is shuffled once.
 
 The cascade runs parents first, so a child is checked against its
 already-pruned parent: districts -> accounts -> dispositions -> cards, and
@@ -24,29 +25,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-KEY = "__parent_key"
+KEY_VALUE = "__parent_key_value"
+KEY_IS_NULL = "__parent_key_is_null"
 
 
 def parent_key_set(parent: DataFrame, pk: str) -> DataFrame:
-    """Distinct parent keys plus one NULL key when the parent has any row.
+    """Distinct parent keys plus one NULL key when the parent has any row, as
+    (key value, key is NULL) pairs.
 
     Build it once per parent and pass the same DataFrame to every child
     check, so Spark computes it once and reuses the exchange.
     """
-    return parent.selectExpr(f"explode(array(`{pk}`, NULL)) AS {KEY}").distinct()
+    return (
+        parent.selectExpr(f"explode(array(`{pk}`, NULL)) AS __k")
+        .selectExpr(f"coalesce(__k, 0) AS {KEY_VALUE}", f"__k IS NULL AS {KEY_IS_NULL}")
+        .distinct()
+    )
+
+
+def _matches(child: DataFrame, fk: str, keys: DataFrame) -> F.Column:
+    ref = child[fk]
+    return (F.coalesce(ref, F.lit(0)) == keys[KEY_VALUE]) & (ref.isNull() == keys[KEY_IS_NULL])
 
 
 def keep_referenced(child: DataFrame, fk: str, keys: DataFrame) -> DataFrame:
     """Left-semi join of ``child.fk`` against a parent key set (null-safe)."""
-    return child.join(keys, child[fk].eqNullSafe(keys[KEY]), "left_semi")
+    return child.join(keys, _matches(child, fk, keys), "left_semi")
 
 
 def reference_ok(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: does the row's ``fk`` survive the check against
     ``parent.pk``?"""
     keys = parent_key_set(parent, pk).withColumn(flag, F.lit(True))
-    joined = child.join(keys, child[fk].eqNullSafe(keys[KEY]), "left")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(KEY)
+    joined = child.join(keys, _matches(child, fk, keys), "left")
+    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(KEY_VALUE, KEY_IS_NULL)
 
 
 def prune_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
@@ -76,6 +88,24 @@ def prune_orphan_cards(cards: DataFrame, dispositions: DataFrame) -> DataFrame:
     return prune_orphans(cards, "disp_id", dispositions, "disp_id")
 
 
+def prune_for_wide_table(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The pruning the wide table needs, and no more.
+
+    The wide table reaches loans, payment orders and cards only through
+    equi-joins from kept accounts and dispositions, so an orphan among them
+    can never reach a row, and pruning them first would change nothing.  The
+    client check on dispositions is applied by the person lookup itself
+    (:func:`creditwh.operators.analytics.holder_rows`).  Only the district
+    check on accounts remains.  The rows equal those built from
+    :func:`prune_tables`; four pruning shuffles are saved.
+    """
+    out = dict(tables)
+    out["accounts"] = keep_referenced(
+        tables["accounts"], "district_id", parent_key_set(tables["districts"], "a1")
+    )
+    return out
+
+
 def prune_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Run the whole cascade; persons and postings are checked, not pruned.
 

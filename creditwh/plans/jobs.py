@@ -28,7 +28,7 @@ from creditwh.operators import (
     risk,
 )
 from creditwh.plans import build
-from creditwh.plans.layers import cleansed, loaded
+from creditwh.plans.layers import cleansed, loaded, wide_table_inputs
 from creditwh.plans.load import load_operational_layer as load_layer
 from creditwh.sources.delimited import load_csv_by_position, write_csv
 from creditwh.sources.extracts import read_extract, read_extracts
@@ -42,7 +42,7 @@ def _loaded(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.financial_analytics(_loaded(spark, folder))
+    return analytics.financial_analytics(wide_table_inputs(read_extracts(spark, folder)))
 
 
 # -- cleansing -----------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from creditwh.operators.cleanse import cleanse_tables
 from creditwh.operators.conform import conform_tables
-from creditwh.operators.prune import prune_tables
+from creditwh.operators.prune import prune_for_wide_table, prune_tables
 
 
 def cleansed(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -34,6 +34,12 @@ def loaded(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return prune_tables(conformed(cleansed(raw)))
 
 
+def wide_table_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Inputs for the wide table: conformed tables with only the pruning the
+    wide table's joins do not already imply (see ``prune_for_wide_table``)."""
+    return prune_for_wide_table(conformed(cleansed(raw)))
+
+
 def loaded_from_cleansed(cleansed_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return prune_tables(conformed(cleansed_tables))
 

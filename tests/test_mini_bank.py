@@ -250,3 +250,13 @@ def test_repayment_by_owner_card_type(tables):
 
     out = repayment_by_owner_card_type(tables["loans"], tables["dispositions"], tables["cards"])
     assert rows(out, "card_type", "n_pairs", "n_bad", "bad_rate", "total_amount") == [("gold", 1, 1, 1.0, 4800)]
+
+
+def test_wide_table_needs_only_account_and_client_pruning(mini_bank, wide):
+    from creditwh.plans.layers import wide_table_inputs
+
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+
+    lean = analytics.financial_analytics(wide_table_inputs(mini_bank))
+    assert sorted(map(tuple, lean.collect()), key=key) == sorted(map(tuple, wide.collect()), key=key)
