@@ -12,11 +12,18 @@ fail any job that touches an offending value.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame
 
 from creditwh.operators.cleanse import cleanse_tables
 from creditwh.operators.conform import conform_tables
-from creditwh.operators.prune import prune_for_wide_table, prune_tables
+from creditwh.operators.prune import (
+    keep_referenced,
+    parent_key_set,
+    prune_for_wide_table,
+    prune_tables,
+)
 
 
 def cleansed(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -29,9 +36,58 @@ def conformed(cleansed_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return conform_tables(cleansed_tables)
 
 
-def loaded(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+class LoadedTables(Mapping):
+    """The operational tables as the load leaves them -- cleansed, conformed
+    and pruned in cascade -- built table by table when first used.
+
+    A job that reads two tables pays for the plans of those two and their
+    parents only.  Each parent's key set is built once and shared, so every
+    child check in one query reuses the same exchange.
+    """
+
+    def __init__(self, raw: dict[str, DataFrame]):
+        self._raw = raw
+        self._tables: dict[str, DataFrame] = {}
+        self._keys: dict[str, DataFrame] = {}
+
+    def _conformed(self, name: str) -> DataFrame:
+        return conform_tables(cleanse_tables({name: self._raw[name]}))[name]
+
+    def _key_set(self, parent: str, pk: str) -> DataFrame:
+        if parent not in self._keys:
+            self._keys[parent] = parent_key_set(self[parent], pk)
+        return self._keys[parent]
+
+    def _build(self, name: str) -> DataFrame:
+        staged = self._conformed(name)
+        if name == "accounts":
+            return keep_referenced(staged, "district_id", self._key_set("districts", "a1"))
+        if name == "dispositions":
+            by_client = keep_referenced(staged, "client_id", self._key_set("persons", "client_id"))
+            return keep_referenced(by_client, "account_id", self._key_set("accounts", "account_id"))
+        if name in ("loans", "payment_orders"):
+            return keep_referenced(staged, "account_id", self._key_set("accounts", "account_id"))
+        if name == "cards":
+            return keep_referenced(staged, "disp_id", self._key_set("dispositions", "disp_id"))
+        return staged
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if name not in self._raw:
+                raise KeyError(name)
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._raw)
+
+    def __len__(self) -> int:
+        return len(self._raw)
+
+
+def loaded(raw: dict[str, DataFrame]) -> Mapping[str, DataFrame]:
     """The operational tables as the load leaves them: cleansed, conformed, pruned."""
-    return prune_tables(conformed(cleansed(raw)))
+    return LoadedTables(raw)
 
 
 def wide_table_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
