@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 DEFAULT_DATABASE = "credit_warehouse"
 
@@ -91,13 +92,15 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def _stage(self, df: DataFrame, name: str) -> str:
+    def _stage(self, df: DataFrame, name: str) -> tuple[str, T.StructType]:
         path = f"{self.run_folder}/tables/{name}/{_new_id()}"
         df.write.mode("errorifexists").parquet(path)
-        return path
+        # Parquet stores every top-level column as nullable.
+        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+        return path, schema
 
-    def _publish(self, name: str, path: str) -> DataFrame:
-        written_schema = self.spark.read.parquet(path).schema
+    def _publish(self, name: str, staged: tuple[str, T.StructType]) -> DataFrame:
+        path, written_schema = staged
         qualified = self.qualified(name)
         if self.exists(name) and self.table(name).schema == written_schema:
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
@@ -122,8 +125,8 @@ class Warehouse:
     def write_tables(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables, publishing none until all are written."""
         self.ensure()
-        paths = {name: self._stage(df, name) for name, df in frames.items()}
-        return {name: self._publish(name, path) for name, path in paths.items()}
+        staged = {name: self._stage(df, name) for name, df in frames.items()}
+        return {name: self._publish(name, entry) for name, entry in staged.items()}
 
     def append_table(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows to an existing table, matching columns by name."""
