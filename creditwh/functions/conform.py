@@ -31,12 +31,19 @@ def _text(label: str) -> str:
     return label.replace("'", "")
 
 
+# Values are first rounded into decimal(18,0): it is held in a long, so the
+# check stays on Spark's fast decimal path, and anything wider than ten
+# digits fails anyway.
+CHECK_WIDTH = "DECIMAL(18,0)"
+
+
 def whole_units_sql(value_sql: str, label: str) -> str:
     """SQL for :func:`whole_units` over an SQL value expression."""
-    wide = f"try_cast({value_sql} AS DECIMAL(38,0))"
+    wide = f"try_cast({value_sql} AS {CHECK_WIDTH})"
     return (
         f"CASE WHEN {value_sql} IS NOT NULL AND {wide} IS NULL "
-        f"THEN raise_error(concat('{_text(label)} is not a number: ', cast({value_sql} AS STRING))) "
+        f"THEN raise_error(concat('{_text(label)} is not a number of at most ten digits: ', "
+        f"cast({value_sql} AS STRING))) "
         f"WHEN abs({wide}) > {MAX_WHOLE} "
         f"THEN raise_error(concat('{_text(label)} needs more than ten digits: ', cast({value_sql} AS STRING))) "
         f"ELSE CAST({wide} AS {WHOLE}) END"
@@ -65,10 +72,10 @@ def whole_units(c: Column | str, name: str | None = None) -> Column:
     if isinstance(c, str):
         return F.expr(whole_units_sql(_name(c), label))
     raw = _col(c)
-    wide = raw.try_cast("decimal(38,0)")
+    wide = raw.try_cast(CHECK_WIDTH)
     return F.when(
         raw.isNotNull() & wide.isNull(),
-        F.raise_error(F.concat(F.lit(f"{label} is not a number: "), raw.cast("string"))),
+        F.raise_error(F.concat(F.lit(f"{label} is not a number of at most ten digits: "), raw.cast("string"))),
     ).when(
         F.abs(wide) > MAX_WHOLE,
         F.raise_error(F.concat(F.lit(f"{label} needs more than ten digits: "), raw.cast("string"))),
