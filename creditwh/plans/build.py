@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditwh.operators import analytics, marts
 from creditwh.operators.cleanse import invalid_date_counts
 from creditwh.operators.prune import quarantined_rows
-from creditwh.plans.layers import cleansed
+from creditwh.plans.layers import cleansed, loaded
 from creditwh.plans.load import load_operational_layer
 from creditwh.schemas import EXTRACTS, SUMMARY_TABLE, WIDE_TABLE
+from creditwh.sources.extracts import RAW_SCHEMAS
 from creditwh.sources.warehouse import Warehouse
 
 CLEANSED_TABLES = ("persons", "loans", "postings", "cards", "districts")
@@ -136,3 +138,21 @@ def quarantine_feed(checked_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         }
     )
     return stored["loan_feed_rejected"].select("seq", "loan_id", "problems")
+
+
+def operational_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The declared schema of each operational table, taken from the load's
+    own plans over empty extracts, so declarations and loads cannot drift."""
+    empty = {name: spark.createDataFrame([], RAW_SCHEMAS[name]) for name in EXTRACTS}
+    tables = loaded(empty)
+    return {name: tables[name].schema for name in EXTRACTS}
+
+
+def create_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Reset the namespace and declare the eight operational tables, empty
+    and typed, ready for :meth:`Warehouse.append_table`."""
+    warehouse.reset()
+    spark = warehouse.spark
+    return warehouse.write_tables(
+        {name: spark.createDataFrame([], schema) for name, schema in operational_schemas(spark).items()}
+    )

@@ -8,8 +8,6 @@ from datetime import date
 
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql.types import _parse_datatype_string
-
 from creditwh.sources.extracts import RAW_SCHEMAS
 
 
@@ -37,7 +35,7 @@ def data_dir() -> str:
 
 
 def raw_frame(spark, name, rows):
-    return spark.createDataFrame(rows, _parse_datatype_string(RAW_SCHEMAS[name]))
+    return spark.createDataFrame(rows, RAW_SCHEMAS[name])
 
 
 @pytest.fixture()

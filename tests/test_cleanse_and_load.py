@@ -151,3 +151,17 @@ def test_load_fails_before_writing(spark, mini_bank):
 def test_incomplete_districts(mini_bank):
     out = integrity.find_incomplete_districts(mini_bank["districts"]).collect()
     assert [(r.a1, r.missing_columns) for r in out] == [(2, ["a12", "a15"])]
+
+
+def test_declared_tables_accept_a_load(spark, mini_bank):
+    from creditwh.plans.build import create_warehouse
+    from creditwh.plans.layers import loaded
+
+    warehouse = Warehouse.for_session(spark, "declared")
+    declared = create_warehouse(warehouse)
+    assert sorted(declared) == sorted(mini_bank)
+    assert all(df.count() == 0 for df in declared.values())
+    assert str(declared["loans"].schema["amount"].dataType) == "DecimalType(10,0)"
+    tables = loaded(mini_bank)
+    after = warehouse.append_table(tables["accounts"], "accounts")
+    assert sorted(r.account_id for r in after.collect()) == [1, 2, 3]

@@ -111,9 +111,7 @@ def test_positional_load_ignores_header_and_rounds(spark):
     with open(f"{folder}/orders.csv", "w", newline="") as fh:
         fh.write("id,acct,bank,acct_to,amt,sym\r\n1,7,AB,99,10.5, \r\n2,,CD,98,,\r\n")
     schema = "order_id bigint, account_id bigint, bank_to string, account_to bigint, amount double, k_symbol string"
-    from pyspark.sql.types import _parse_datatype_string
-
-    out = load_csv_by_position(spark, folder, _parse_datatype_string(schema), whole=("amount",))
+    out = load_csv_by_position(spark, folder, spark.createDataFrame([], schema).schema, whole=("amount",))
     got = sorted(tuple(r) for r in out.collect())
     assert got == [(1, 7, "AB", 99, Decimal(11), " "), (2, None, "CD", 98, None, "")]
 
