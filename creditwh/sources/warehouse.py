@@ -44,6 +44,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written once to a fresh folder below `checkpoint_root` and read back.
+
+    Cuts the lineage like a checkpoint, but keeps sizes known to the planner and
+    lets later reads skip columns.  Every executor sees the files.
+    """
+    folder = f"{checkpoint_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class Warehouse:
     """A catalog namespace whose tables live under ``root/<run>/tables``.
 
