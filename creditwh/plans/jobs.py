@@ -31,7 +31,7 @@ from creditwh.plans import build
 from creditwh.plans.layers import cleansed, loaded, wide_table_inputs
 from creditwh.plans.load import load_operational_layer as load_layer
 from creditwh.sources.delimited import load_csv_by_position, write_csv
-from creditwh.sources.extracts import read_extract, read_extracts
+from creditwh.sources.extracts import extract_path, read_extract, read_extracts
 from creditwh.schemas import CHANGE_SCHEMA, LOAN_FEED_SCHEMA, SUMMARY_TABLE
 from creditwh.sources.warehouse import Warehouse, checkpoint_root
 from creditwh.streaming import jobs as streaming
@@ -414,7 +414,7 @@ def stream_new_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the loan feed as a stream until it is drained; return the summary."""
     wide = _wide(spark, folder)
     root = _stream_root(spark, "new-loans")
-    feed = streaming.read_feed_stream(spark, folder, LOAN_FEED_SCHEMA, "loan_feed.parquet")
+    feed = streaming.read_feed_stream(spark, extract_path(folder, "loan_feed"), LOAN_FEED_SCHEMA)
     streaming.stream_new_loans(feed, wide, marts.account_activity_summary(wide), root).awaitTermination()
     return streaming.current_table(spark, root, SUMMARY_TABLE)
 
@@ -422,6 +422,6 @@ def stream_new_loans(spark: SparkSession, folder: str) -> DataFrame:
 def stream_wide_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Consume the wide-table change log as a stream until drained; return the summary."""
     root = _stream_root(spark, "wide-changes")
-    changes = streaming.read_feed_stream(spark, folder, CHANGE_SCHEMA, "analytics_changes.parquet")
+    changes = streaming.read_feed_stream(spark, extract_path(folder, "analytics_changes"), CHANGE_SCHEMA)
     streaming.stream_wide_changes(changes, _summary(spark, folder), root).awaitTermination()
     return streaming.current_table(spark, root, SUMMARY_TABLE)

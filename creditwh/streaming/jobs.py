@@ -10,28 +10,29 @@
 
 Progress lives in the query's checkpoint; table state is versioned per batch
 (:mod:`creditwh.streaming.state`), so a stop and restart at any point, or a
-batch delivered twice, neither loses nor double-applies a message.  Files
-must arrive in ``seq`` order; a repeated message (same ``seq``) counts once.
+batch delivered twice, neither loses nor double-applies a message.  A repeated
+message (same ``seq``) counts once.  Messages may arrive in any order: a batch
+that holds one older than those already applied starts again from the initial
+tables with all messages so far, in ``seq`` order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditwh.operators.maintenance import apply_change_log, propagate_new_loans
 from creditwh.schemas import SUMMARY_TABLE, WIDE_TABLE
-from creditwh.streaming.state import INITIAL_BATCH, VersionedState, highest_seq, new_messages
+from creditwh.streaming.state import INITIAL_BATCH, MESSAGES, VersionedState
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1
-) -> DataFrame:
-    """A file stream over ``folder`` (optionally only files matching ``file_glob``)."""
+def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A file stream over ``path``: one Parquet file, or a folder of part files."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # as a pattern, a path may also name a file
 
 
 def _seed(state: VersionedState, frames: dict[str, DataFrame]) -> None:
@@ -39,6 +40,30 @@ def _seed(state: VersionedState, frames: dict[str, DataFrame]) -> None:
         state.commit(INITIAL_BATCH, frames, None)
 
 
+def _apply_batch(
+    state: VersionedState,
+    batch: DataFrame,
+    batch_id: int,
+    advance: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]],
+) -> None:
+    """Apply a batch's new messages to the tables of the commit before it."""
+    previous, applied = state.latest(before=batch_id), state.messages(before=batch_id)
+    messages = batch.dropDuplicates(["seq"])
+    if applied is not None:
+        messages = messages.join(applied.select("seq"), "seq", "left_anti").select(*batch.columns)
+    messages = messages.persist()
+    try:
+        first, last = messages.agg(F.min("seq"), F.max("seq")).first()
+        start, pending = previous, messages
+        if first is not None and previous.max_seq is not None and first < previous.max_seq:
+            start, pending = state.latest(before=INITIAL_BATCH + 1), applied.unionByName(messages)
+        tables = {name: state.read(start, name) for name in start.tables if name != MESSAGES}
+        top = max((seq for seq in (last, previous.max_seq) if seq is not None), default=None)
+        state.commit(batch_id, advance(tables, pending) | {MESSAGES: messages}, top)
+    finally:
+        messages.unpersist()
+
+
 def _run(stream: DataFrame, checkpoint: str, handle, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -61,17 +86,12 @@ def stream_new_loans(
     state = VersionedState(spark, state_root)
     _seed(state, {WIDE_TABLE: wide, SUMMARY_TABLE: summary})
 
+    def advance(tables: dict[str, DataFrame], loans: DataFrame) -> dict[str, DataFrame]:
+        new_wide, new_summary = propagate_new_loans(tables[WIDE_TABLE], tables[SUMMARY_TABLE], loans)
+        return {WIDE_TABLE: new_wide, SUMMARY_TABLE: new_summary}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = state.latest(before=batch_id)
-        messages = new_messages(batch, previous.max_seq).persist()
-        try:
-            top = highest_seq(messages, previous.max_seq)
-            new_wide, new_summary = propagate_new_loans(
-                state.read(previous, WIDE_TABLE), state.read(previous, SUMMARY_TABLE), messages
-            )
-            state.commit(batch_id, {WIDE_TABLE: new_wide, SUMMARY_TABLE: new_summary}, top)
-        finally:
-            messages.unpersist()
+        _apply_batch(state, batch, batch_id, advance)
 
     return _run(feed, f"{state.root}/_checkpoint", handle, available_now)
 
@@ -84,15 +104,11 @@ def stream_wide_changes(
     state = VersionedState(spark, state_root)
     _seed(state, {SUMMARY_TABLE: summary})
 
+    def advance(tables: dict[str, DataFrame], log: DataFrame) -> dict[str, DataFrame]:
+        return {SUMMARY_TABLE: apply_change_log(tables[SUMMARY_TABLE], log)}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = state.latest(before=batch_id)
-        messages = new_messages(batch, previous.max_seq).persist()
-        try:
-            top = highest_seq(messages, previous.max_seq)
-            maintained = apply_change_log(state.read(previous, SUMMARY_TABLE), messages)
-            state.commit(batch_id, {SUMMARY_TABLE: maintained}, top)
-        finally:
-            messages.unpersist()
+        _apply_batch(state, batch, batch_id, advance)
 
     return _run(changes, f"{state.root}/_checkpoint", handle, available_now)
 

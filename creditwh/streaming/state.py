@@ -6,8 +6,8 @@ its own tables to a fresh attempt folder, and then appends one commit row
 the newest commit, so they see a batch only once all of its tables are
 complete.  A replayed batch (after a failure or restart) recomputes from
 the same predecessor and commits again with identical content; nothing is
-overwritten or deleted.  Messages whose ``seq`` is not above the committed
-high-water mark are copies of messages already applied and are dropped.
+overwritten or deleted.  Each batch also keeps the messages it applied, so a
+copy is known by its ``seq`` and a late message can be put in its place.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "batch_id bigint, max_seq bigint, tables map<string,string>"
 INITIAL_BATCH = -1
+MESSAGES = "_messages"
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,12 @@ class VersionedState:
         r = row[0]
         return Commit(r["batch_id"], r["max_seq"], dict(r["tables"]))
 
+    def messages(self, before: int) -> DataFrame | None:
+        """All messages that batches earlier than ``before`` applied."""
+        rows = self._commits().filter(F.col("batch_id") < before).select("batch_id", f"tables.{MESSAGES}").collect()
+        folders = {row["batch_id"]: row[MESSAGES] for row in rows if row[MESSAGES]}  # one attempt per batch
+        return self.spark.read.parquet(*folders.values()) if folders else None
+
     def read(self, commit: Commit, table: str) -> DataFrame:
         return self.spark.read.parquet(commit.tables[table])
 
@@ -72,16 +79,3 @@ class VersionedState:
         row = self.spark.createDataFrame([(batch_id, max_seq, paths)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commit_log)
         return Commit(batch_id, max_seq, paths)
-
-
-def new_messages(batch: DataFrame, applied_up_to: int | None) -> DataFrame:
-    """The batch's messages not yet applied, one row per ``seq``."""
-    fresh = batch if applied_up_to is None else batch.filter(F.col("seq") > applied_up_to)
-    return fresh.dropDuplicates(["seq"])
-
-
-def highest_seq(messages: DataFrame, applied_up_to: int | None) -> int | None:
-    top = messages.agg(F.max("seq")).collect()[0][0]
-    if top is None:
-        return applied_up_to
-    return top if applied_up_to is None else max(top, applied_up_to)

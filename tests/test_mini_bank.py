@@ -260,3 +260,14 @@ def test_wide_table_needs_only_account_and_client_pruning(mini_bank, wide):
 
     lean = analytics.financial_analytics(wide_table_inputs(mini_bank))
     assert sorted(map(tuple, lean.collect()), key=key) == sorted(map(tuple, wide.collect()), key=key)
+
+
+def test_loan_holders_pair_each_loan_with_each_right(mini_bank):
+    tables = loaded(mini_bank)
+    rows = analytics.loan_holders(tables["loans"], tables["accounts"], tables["dispositions"]).collect()
+    assert sorted((r.loan_id, r.account_id, r.disp_id, r.client_id) for r in rows) == [(500, 1, 100, 10), (500, 1, 101, 11)]
+
+
+def test_dispositions_are_counted_by_type(mini_bank):
+    rows = analytics.disposition_analysis(loaded(mini_bank)["dispositions"]).collect()
+    assert sorted(tuple(r) for r in rows) == [(10, 1, 1, 0), (11, 1, 0, 0), (12, 1, 1, 0)]

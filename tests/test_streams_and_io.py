@@ -31,7 +31,7 @@ def _split_into_files(df, folder, cuts):
             part = part.filter(F.col("seq") > bounds[i])
         if bounds[i + 1] is not None:
             part = part.filter(F.col("seq") <= bounds[i + 1])
-        part.coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
+        part.coalesce(1).write.mode("append").parquet(folder)
 
 
 def _seq_cuts(df, pieces):
@@ -48,12 +48,12 @@ def test_change_stream_equals_batch_after_restart(spark, data_dir):
     root = tempfile.mkdtemp(prefix="changes-state-")
     cuts = _seq_cuts(changes, 3)
     _split_into_files(changes.filter(F.col("seq") <= cuts[1]), source, cuts[:1])
-    stream = streaming.read_feed_stream(spark, f"{source}/*", CHANGE_SCHEMA)
+    stream = streaming.read_feed_stream(spark, source, CHANGE_SCHEMA)
     streaming.stream_wide_changes(stream, summary, root).awaitTermination()
     # Restart with the rest of the log plus a late copy of already-applied changes.
     changes.filter(F.col("seq") > cuts[1]).coalesce(1).write.parquet(f"{source}/part-100")
     changes.filter(F.col("seq") <= cuts[0]).coalesce(1).write.parquet(f"{source}/part-101")
-    stream = streaming.read_feed_stream(spark, f"{source}/*", CHANGE_SCHEMA)
+    stream = streaming.read_feed_stream(spark, source, CHANGE_SCHEMA)
     streaming.stream_wide_changes(stream, summary, root).awaitTermination()
     assert _sorted(streaming.current_table(spark, root, SUMMARY_TABLE)) == _sorted(expected)
 
@@ -67,12 +67,30 @@ def test_loan_stream_equals_batch(spark, data_dir):
     source = tempfile.mkdtemp(prefix="loans-src-")
     root = tempfile.mkdtemp(prefix="loans-state-")
     _split_into_files(feed, source, _seq_cuts(feed, 4))
-    stream = streaming.read_feed_stream(spark, f"{source}/*", LOAN_FEED_SCHEMA)
+    stream = streaming.read_feed_stream(spark, source, LOAN_FEED_SCHEMA)
     streaming.stream_new_loans(stream, wide, summary, root).awaitTermination()
     assert _sorted(streaming.current_table(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
     assert _sorted(streaming.current_table(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
 
 
+def test_loans_out_of_order_in_a_folder_of_parts(spark, mini_bank):
+    wide = analytics.financial_analytics(loaded(mini_bank))
+    summary = marts.account_activity_summary(wide)
+    # Made-up loans: account 1 gets three, account 77 is new; the last file repeats a message.
+    loans = [(seq, 900 + seq, account, "970101", 12.0 * seq, 12, 1.0 * seq, "C")
+             for seq, account in ((1, 1), (2, 77), (3, 1), (4, 2), (5, 1))]
+    feed = spark.createDataFrame(loans, LOAN_FEED_SCHEMA)
+    expected_wide, expected_summary = maintenance.propagate_new_loans(wide, summary, feed)
+    folder = tempfile.mkdtemp(prefix="loans-parts-") + "/feed.parquet"
+    root = tempfile.mkdtemp(prefix="loans-state-")
+    for part in ([5, 2], [1, 4], [3, 5]):
+        feed.filter(F.col("seq").isin(part)).coalesce(1).write.mode("append").parquet(folder)
+        stream = streaming.read_feed_stream(spark, folder, LOAN_FEED_SCHEMA)
+        streaming.stream_new_loans(stream, wide, summary, root).awaitTermination()  # restarts each time
+    assert _sorted(streaming.current_table(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
+    assert _sorted(streaming.current_table(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
+
+
 def test_loan_batches_compose(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     wide = analytics.financial_analytics(loaded(read_extracts(spark, folder)))
