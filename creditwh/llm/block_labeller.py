@@ -80,7 +80,7 @@ class _Layouts:
         def leaf() -> str:
             text = self.pick(_OTHER_PHRASES) if self.rng.random() < 0.2 else self.text(self.pick([3, 25]))
             text = _element("a", text) if self.rng.random() < 0.5 else text
-            return _element(self.pick(["li", "p", "div", "h3", "span", "p", "h2"]), text)
+            return _element(self.pick(["li", "p", "div", "h3", "span", "p", "h2", "h1"]), text)
 
         leaves = "".join(leaf() for _ in range(self.rng.randrange(1, 7)))
         if self.rng.random() < 0.2:

@@ -7,8 +7,9 @@ among the others.
 *Blocks.*  A source's documents are dealt into blocks of about `BLOCK` documents
 and the blocks are put in a random order.  Whole passes over all blocks are
 drawn first, then blocks in that order until the target is reached; the last of
-them is filled with its longest documents that still fit.  So a source comes
-within a short document of its target at any size.
+them is filled with its longest documents that still fit.  Documents stay whole,
+so a source comes within a short document of its target, unless one document
+outweighs what is still owed.
 
 *Shards.*  The number of blocks that each source owes is split between the two
 halves of the output shards by a multivariate hypergeometric draw, and so on
