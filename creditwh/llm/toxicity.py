@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Confirmed toxic texts and unlabelled texts that are learned from at most.
-POSITIVES, UNLABELLED = 3000, 6000
+POSITIVES, UNLABELLED = 2000, 4000
 #: Hashed byte sequences, and how many of them the classifier looks at.
 _BITS, FEATURES = 20, 1024
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
