@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ from creditwh.operators.graph import connected_components
 from creditwh.sources.warehouse import stored
 
 #: Orders in which one pass looks for neighbours.
-SORTS = 4
+SORTS = 2
 #: Bucket entries that one ordered window holds at most, on average.
 STRIPE = 4096
 
@@ -104,9 +105,10 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _neighbours(entries: DataFrame, components: DataFrame, step: int, bands: int) -> DataFrame:
+def _neighbours(entries: DataFrame, components: DataFrame, step: int, bands: int, agreeing: int) -> DataFrame:
     """Pairs of different components that stand side by side in a bucket, when
-    its entries are ordered by their keys in each of `SORTS` other tables."""
+    its entries are ordered by their keys in each of `SORTS` other tables, and
+    that have at least `agreeing` MinHash groups in common."""
     labelled = entries.join(components, "vertex", "left").withColumn(
         "component", F.coalesce("component", "vertex")
     )
@@ -120,14 +122,19 @@ def _neighbours(entries: DataFrame, components: DataFrame, step: int, bands: int
         labelled.join(unsettled, "key")
         .withColumn("shift", F.explode(F.sequence(F.lit(SORTS * step), F.lit(SORTS * step + SORTS - 1))))
         .withColumn("place", F.expr(
-            f"xxhash64(shift, first[(i + shift) % {bands}], second[(j + shift div {bands} + shift) % {bands}])"
+            f"xxhash64(shift, first[(pair div {bands} + shift) % {bands}], "
+            f"second[(pair + shift div {bands} + shift) % {bands}])"
         ))
         .withColumn("stripe", F.expr(f"pmod(place, 1 + size div {STRIPE})"))
     )
     window = Window.partitionBy("key", "shift", "stripe").orderBy("place", "vertex")
+    common = " + ".join(
+        f"size(filter(sequence(0, {bands - 1}), n -> {side}[n] = before.{side}[n]))" for side in ("first", "second")
+    )
     return (
-        ordered.withColumn("before", F.lag(F.struct("vertex", "component")).over(window))
+        ordered.withColumn("before", F.lag(F.struct("vertex", "component", "first", "second")).over(window))
         .filter("before.component != component")
+        .filter(f"{common} >= {agreeing}")
         .select(F.least("vertex", "before.vertex").alias("a"), F.greatest("vertex", "before.vertex").alias("b"))
         .distinct()
     )
@@ -161,9 +168,9 @@ def near_duplicates(
     members = stored(sketches.drop("first", "second").join(same_set, "digest", "left"))
     vertices = sketches.join(same_set.select("vertex"), F.col("row") == F.col("vertex")).drop("row")
 
-    groups = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(bands) for j in range(bands)]
-    entries = vertices.select("vertex", "first", "second", F.explode(F.array(*groups)).alias("t")).select(
-        "vertex", "t.i", "t.j", F.expr("xxhash64(t.i, t.j, first[t.i], second[t.j])").alias("key")
+    tables = F.explode(F.sequence(F.lit(0), F.lit(bands**2 - 1)))
+    entries = vertices.select("vertex", "first", "second", tables.alias("pair")).select(
+        "vertex", "pair", F.expr(f"xxhash64(pair, first[pair div {bands}], second[pair % {bands}])").alias("key")
     )
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     entries = stored(entries.join(shared, "key"))
@@ -180,9 +187,11 @@ def near_duplicates(
         .distinct()
     )
     links = stored(_links(pairs, sets, percent))
+    expected = 2 * bands * (percent / 100) ** rows  # groups in common at the least similarity
+    agreeing = int(expected - 2 * math.sqrt(expected * (1 - (percent / 100) ** rows)))
     for step in itertools.count():
         components = stored(connected_components(links).toDF("vertex", "component"))
-        found = stored(_links(_neighbours(entries, components, step, bands), sets, percent))
+        found = stored(_links(_neighbours(entries, components, step, bands, agreeing), sets, percent))
         if found.isEmpty():
             break
         links = components.unionAll(found)
