@@ -24,7 +24,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditwh.sources.warehouse import stored
@@ -64,30 +64,40 @@ def _last_block(group: pd.DataFrame) -> pd.DataFrame:
     return group.loc[chosen, ["doc_id", "source_key"]]
 
 
-def plan_mixture(
-    docs: DataFrame,
-    weights: Sequence[float] = (5, 2, 1),
-    share: float = 1.5,
-    repeats: int = 2,
-    shards: int = 64,
-    seed: int = 1,
-) -> DataFrame:
-    """One row per row of `docs` (doc_id, text, source; other columns are
-    ignored): doc_id, source, size (its words), source_size, target (of its
-    source), shards (the output shard of each copy that the mix takes) and taken
-    (its words times its copies).
+def _dealt(rows: DataFrame, recipe: DataFrame, seed: int) -> DataFrame:
+    """`rows` (doc_id, source_key and others) with their source's recipe and their block."""
+    return rows.join(F.broadcast(recipe), "source_key").withColumn(
+        "block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "blocks")
+    )
 
-    Sources in code-point order, NULL last, take the weights in turn.  Together
-    they give `share` times all words.  NULL and empty texts have no words; they
-    follow their block.  Rows that repeat a doc_id are counted one by one; rows
-    without one are left out.  An empty input gives an empty result.  Reruns give the same plan.
-    """
+
+def _placed(dealt: DataFrame, drawn: DataFrame, chosen: DataFrame) -> DataFrame:
+    """`dealt` rows with `shards`, the output shard of each of their copies."""
+    copies = F.expr(
+        "CASE WHEN shards IS NULL THEN array() "
+        "WHEN partial AND chosen IS NULL THEN slice(shards, 1, passes) ELSE shards END"
+    )
+    placed = dealt.join(drawn, ["source_key", "block"], "left").join(chosen, ["source_key", "doc_id"], "left")
+    return placed.withColumn("shards", copies.cast("array<int>"))
+
+
+def _source_key() -> Column:
+    """The source as a join key that is never NULL."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
+
+
+def _draw(
+    docs: DataFrame, weights: Sequence[float], share: float, repeats: int, shards: int, seed: int
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(sized documents, recipe of each source, drawn blocks, documents chosen from
+    the partly drawn blocks).  Blocks are about a thousandth of the documents, so
+    they usually reach the texts by broadcast, when Spark finds them small enough."""
     spark = docs.sparkSession
     sized = stored(
         docs.filter("doc_id IS NOT NULL").select(
             "doc_id",
             "source",
-            F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
+            _source_key(),
             F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
         )
     )
@@ -110,9 +120,7 @@ def plan_mixture(
     names = [column.split()[0] for column in columns.split(", ")]
     recipe = spark.createDataFrame(sources[names].astype({"source_key": str}), columns)
 
-    dealt = sized.join(F.broadcast(recipe), "source_key").withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "blocks")
-    )
+    dealt = _dealt(sized, recipe, seed)
     order = Window.partitionBy("source_key").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
     blocks = stored(
         dealt.groupBy("source_key", "block", "passes", "rest", "blocks")
@@ -151,14 +159,29 @@ def plan_mixture(
             "size(filter(ends, e -> e <= (n - 1) * held + place)))"
         ).alias("shards"),
     )
-    planned = dealt.join(drawn, ["source_key", "block"], "left").join(
-        chosen, ["source_key", "doc_id"], "left"
-    )
-    copies = F.expr(
-        "CASE WHEN shards IS NULL THEN array() "
-        "WHEN partial AND chosen IS NULL THEN slice(shards, 1, passes) ELSE shards END"
-    )
-    return planned.withColumn("shards", copies.cast("array<int>")).select(
+    return sized, recipe, stored(drawn), stored(chosen)
+
+
+def plan_mixture(
+    docs: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    repeats: int = 2,
+    shards: int = 64,
+    seed: int = 1,
+) -> DataFrame:
+    """One row per row of `docs` (doc_id, text, source; other columns are
+    ignored): doc_id, source, size (its words), source_size, target (of its
+    source), shards (the output shard of each copy that the mix takes) and taken
+    (its words times its copies).
+
+    Sources in code-point order, NULL last, take the weights in turn.  Together
+    they give `share` times all words.  NULL and empty texts have no words; they
+    follow their block.  Rows that repeat a doc_id are counted one by one; rows
+    without one are left out.  An empty input gives an empty result.  Reruns give the same plan.
+    """
+    sized, recipe, drawn, chosen = _draw(docs, weights, share, repeats, shards, seed)
+    return _placed(_dealt(sized, recipe, seed), drawn, chosen).select(
         "doc_id",
         "source",
         "size",
@@ -169,17 +192,23 @@ def plan_mixture(
     )
 
 
-def mixed_documents(docs: DataFrame, seed: int = 1, **recipe) -> DataFrame:
-    """The rows of `docs` as often as the mix takes them, each shard in one
-    partition and in random order; the columns stay as they are.
-
-    Rows that repeat a doc_id are taken as often as the first of them.
-    """
-    plan = plan_mixture(docs, seed=seed, **recipe).dropDuplicates(["doc_id"])
-    copies = plan.select("doc_id", F.posexplode("shards").alias("_copy", "_shard"))
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    repeats: int = 2,
+    shards: int = 64,
+    seed: int = 1,
+) -> DataFrame:
+    """The rows of `docs` as often as `plan_mixture` takes them, each shard in one
+    partition and in random order; the columns stay as they are."""
+    _, recipe, drawn, chosen = _draw(docs, weights, share, repeats, shards, seed)
+    rows = docs.filter("doc_id IS NOT NULL").select("doc_id", _source_key(), F.struct("*").alias("row"))
+    copies = _placed(_dealt(rows, recipe, seed), drawn, chosen).select(
+        "row", "doc_id", F.posexplode("shards").alias("copy", "shard")
+    )
     return (
-        docs.join(copies, "doc_id")
-        .repartition("_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "doc_id", "_copy"))
-        .select(*[docs[f"`{name}`"] for name in docs.columns])
+        copies.repartition("shard")
+        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "doc_id", "copy"))
+        .select("row.*")
     )

@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditwh.llm.key_filter import split_by_keys
 from creditwh.llm.shingles import mixed, word_shingles
 from creditwh.operators.graph import connected_components
 from creditwh.sources.warehouse import stored
@@ -89,7 +90,9 @@ def _shingle_sets(docs: DataFrame, vertices: DataFrame, width: int) -> DataFrame
                     out.append((vertex, found.view(np.int64)))
             yield pd.DataFrame(out, columns=["vertex", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(vertices.select("doc_id", "vertex", "digest"), "doc_id")
+    vertices = vertices.select("doc_id", "vertex", "digest")
+    texts, _ = split_by_keys(docs.select("doc_id", "text"), vertices, "doc_id")
+    texts = texts.join(vertices, "doc_id")
     return texts.select("vertex", "digest", "text").mapInPandas(sets, "vertex long, shingles array<long>")
 
 
@@ -172,7 +175,8 @@ def near_duplicates(
     entries = vertices.select("vertex", "first", "second", tables.alias("pair")).select(
         "vertex", "pair", F.expr(f"xxhash64(pair, first[pair div {bands}], second[pair % {bands}])").alias("key")
     )
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = stored(entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"))
+    entries, _ = split_by_keys(entries, shared, "key")
     entries = stored(entries.join(shared, "key"))
     centrality = entries.groupBy("vertex").agg(F.sum("size").alias("mates"))
     candidates = stored(vertices.join(centrality, "vertex"))
@@ -208,11 +212,15 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs` that `near_duplicates` keeps, one for each component,
     with their columns as they are.  Of rows that repeat a kept doc_id, one stays."""
-    kept = stored(
-        near_duplicates(docs, **options).filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    rows = near_duplicates(docs, **options).groupBy("doc_id")
+    marked = stored(
+        rows.agg(F.count(F.lit(1)).alias("rows"), F.count_if("kept").alias("kept")).filter("kept = 0 OR rows > 1")
     )
-    once = docs.join(kept.filter("rows = 1"), "doc_id", "left_semi")
-    repeated = kept.filter("rows > 1")
+    docs = docs.filter(docs["doc_id"].isNotNull())
+    perhaps, once = split_by_keys(docs, marked, "doc_id")
+    once = once.unionAll(perhaps.join(marked, "doc_id", "left_anti").select(*perhaps.columns))
+    repeated = marked.filter("kept > 0")
     if repeated.isEmpty():
         return once
-    return once.unionAll(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    repeated = perhaps.join(repeated, "doc_id", "left_semi").select(*perhaps.columns)
+    return once.unionAll(repeated.dropDuplicates(["doc_id"]))

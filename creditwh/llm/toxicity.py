@@ -70,8 +70,14 @@ def _learned(toxic: list[str], unlabelled: list[str], prior: float) -> Callable[
     """A function that scores one text."""
     if not toxic or not unlabelled:
         return lambda text: 0.0
-    found = [[np.unique(byte_sequences(text)) for text in texts] for texts in (toxic, unlabelled)]
-    shares = [np.bincount(np.concatenate(of), minlength=1 << _BITS) / len(of) for of in found]
+
+    def share_with(texts: list[str]) -> np.ndarray:
+        counts = np.zeros(1 << _BITS, np.int32)
+        for text in texts:
+            counts[np.unique(byte_sequences(text))] += 1
+        return counts / len(texts)
+
+    shares = share_with(toxic), share_with(unlabelled)
     gain = np.maximum(0, shares[0] - shares[1]) ** 2 / (shares[1] + 1 / len(unlabelled))
     chosen = np.argsort(-gain, kind="stable")[:FEATURES]
     place = np.full(1 << _BITS, -1, np.int16)
@@ -83,7 +89,8 @@ def _learned(toxic: list[str], unlabelled: list[str], prior: float) -> Callable[
         row[places[places >= 0]] = 1
         return row
 
-    weights, intercept = fit_from_positives(*(np.stack([features(s) for s in of]) for of in found), prior)
+    rows = (np.stack([features(byte_sequences(text)) for text in texts]) for texts in (toxic, unlabelled))
+    weights, intercept = fit_from_positives(*rows, prior)
     return lambda text: float(1 / (1 + np.exp(-(features(byte_sequences(text)) @ weights + intercept))))
 
 
