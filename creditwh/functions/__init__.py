@@ -1,41 +1 @@
 """Column expressions: date decoding, business labels and type conformance."""
-
-from creditwh.functions.conform import (
-    bounded_text,
-    checked_number,
-    empty_to_null,
-    marker_to_null,
-    required,
-    whole_units,
-)
-from creditwh.functions.dates import (
-    birth_number_date,
-    card_issue_date,
-    padded_yymmdd,
-    yymmdd_to_date,
-)
-from creditwh.functions.labels import (
-    equals_ignore_case,
-    gender_from_birth_number,
-    is_bad_status,
-    loan_status_label,
-    transaction_direction,
-)
-
-__all__ = [
-    "birth_number_date",
-    "bounded_text",
-    "card_issue_date",
-    "checked_number",
-    "empty_to_null",
-    "equals_ignore_case",
-    "gender_from_birth_number",
-    "is_bad_status",
-    "loan_status_label",
-    "marker_to_null",
-    "padded_yymmdd",
-    "required",
-    "transaction_direction",
-    "whole_units",
-    "yymmdd_to_date",
-]

@@ -92,31 +92,3 @@ def bounded_text(c: Column | str, limit: int = TEXT_LIMIT, name: str | None = No
         F.char_length(raw) > limit,
         F.raise_error(F.lit(f"{label} exceeds {limit} characters")),
     ).otherwise(raw)
-
-
-def empty_to_null(c: Column | str) -> Column:
-    """Turn the exact empty string into NULL; a single space is kept."""
-    return F.nullif(_col(c), F.lit(""))
-
-
-def marker_to_null(c: Column | str, markers: tuple[str, ...] = ("?", "")) -> Column:
-    """Turn missing-value markers (exact matches) into NULL."""
-    raw = _col(c)
-    return F.when(raw.isin(*markers), F.lit(None)).otherwise(raw)
-
-
-def checked_number(c: Column | str, type_name: str, name: str | None = None) -> Column:
-    """Cast text to a numeric type, failing on any non-numeric value."""
-    raw = _col(c)
-    value = raw.try_cast(type_name)
-    label = name or "value"
-    return F.when(
-        raw.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"{label} is not a number: "), raw)),
-    ).otherwise(value)
-
-
-def required(c: Column | str, name: str) -> Column:
-    """Pass a value through, failing the job when it is NULL."""
-    raw = _col(c)
-    return F.when(raw.isNull(), F.raise_error(F.lit(f"NULL in required column {name}"))).otherwise(raw)

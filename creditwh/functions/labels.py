@@ -73,6 +73,18 @@ def transaction_direction(type_code: Column | str) -> Column:
     return F.when(code == CREDIT_CODE, F.lit(CREDIT)).when(code == DEBIT_CODE, F.lit(DEBIT))
 
 
+def direction_rank(type_code: str) -> Column:
+    """2 for a debit, 1 for a credit, 0 for anything else.  A maximum over
+    numbers is hash-aggregated, one over labels would sort all postings."""
+    code = F.upper(F.col(type_code))
+    return F.when(code == DEBIT_CODE, 2).when(code == CREDIT_CODE, 1).otherwise(0)
+
+
+def ranked_direction(rank: Column | str) -> Column:
+    """The label of a :func:`direction_rank`; NULL for 0."""
+    return F.when(_col(rank) == 2, F.lit(DEBIT)).when(_col(rank) == 1, F.lit(CREDIT))
+
+
 def is_bad_status(status: Column | str) -> Column:
     """True for B (finished unpaid) and D (running in debt), ignoring case."""
     return F.upper(_col(status)).isin(*BAD_STATUS_CODES)

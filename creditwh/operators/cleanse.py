@@ -64,13 +64,17 @@ def clean_district_stats(districts: DataFrame) -> DataFrame:
     )
 
 
+#: Numbers as the extracts write them; a plain cast also takes NaN, Infinity and 1.5d.
+NUMBER_PATTERN = "^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
 def marked_number_sql(name: str, type_name: str) -> str:
     """SQL: '?', '' and NULL to NULL, other text cast to ``type_name`` or fail."""
     c = f"`{name}`"
     value = f"try_cast({c} AS {type_name})"
     return (
         f"CASE WHEN {c} IS NULL OR {c} IN ('?', '') THEN CAST(NULL AS {type_name}) "
-        f"WHEN {value} IS NULL THEN raise_error(concat('{name} is not a number: ', {c})) "
+        f"WHEN {value} IS NULL OR NOT rlike({c}, '{NUMBER_PATTERN}') THEN raise_error(concat('{name} is not a number: ', {c})) "
         f"ELSE {value} END"
     )
 

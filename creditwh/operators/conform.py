@@ -106,8 +106,3 @@ CONFORMERS = {
 def conform_tables(cleansed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Conform each cleansed extract to its declared types."""
     return {name: CONFORMERS[name](df) for name, df in cleansed.items() if name in CONFORMERS}
-
-
-def round_whole(c: str) -> F.Column:
-    """Round a raw amount half away from zero to a whole number."""
-    return whole_units(c, c)

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from creditwh.functions.conform import CODE_LIMIT, whole_units
 from creditwh.functions.labels import NO_TRANSACTIONS, loan_status_label
 from creditwh.operators.marts import account_activity_summary
-from creditwh.operators.summary_fold import _event_frame, change_events, fold_summary
+from creditwh.operators.summary_fold import change_events, fold_summary
 from creditwh.schemas import (
+    ACTIVE,
     HAS_LOAN,
     INACTIVE,
     NO_CARD,
@@ -186,6 +187,14 @@ def apply_change_log(summary: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 # -- the loan cascade -------------------------------------------------------------
+# Each new loan halves an account's average once for each of its wide rows, rounded
+# to four places each time.  After 125 halvings every decimal(36,4) rests at 0 or 0.0001.
+HALVED_AVERAGE = (
+    "aggregate(sequence(1, least(halvings, 125)), avg_order_amount, "
+    "(value, _) -> CAST(round(value * 0.5BD, 4) AS DECIMAL(36,4)))"
+)
+
+
 def propagate_new_loans(
     wide: DataFrame, summary: DataFrame, feed: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -200,19 +209,41 @@ def propagate_new_loans(
             F.coalesce(F.max(F.col("transaction_total") > 0), F.lit(False)).alias("any_txn_positive"),
         )
     )
-    keyed = loans.filter(F.col("account_id").isNotNull()).join(per_account, "account_id", "left")
-    events = _event_frame(
-        keyed,
-        "'L'",
-        {
-            "account_id": "account_id",
-            "seq": "seq",
-            "new_loan": "loan_amount",
-            "wide_rows": "coalesce(wide_rows, 0)",
-            "any_txn_positive": "coalesce(any_txn_positive, false)",
-            "any_txn_null": "false",
-            "any_ord_null": "false",
-        },
+    lends = F.coalesce(F.col("loan_amount") > 0, F.lit(False))
+    cascades = (
+        loans.filter(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.count_if(lends).alias("lending"),
+            F.min_by(lends.cast("int"), "seq").alias("first_lends"),
+        )
+        .join(per_account, "account_id", "left")
+    )
+    # The first loan of an unseen account adds its only wide row and changes no summary row.
+    changes = cascades.selectExpr(
+        "account_id",
+        "coalesce(loans * wide_rows, loans - 1) AS halvings",
+        "IF(wide_rows IS NULL, lending > first_lends, lending > 0) AS lends",
+        "coalesce(any_txn_positive, false) AS moves",
+    )
+    changed = summary.join(changes, "account_id", "left").selectExpr(
+        "account_id",
+        "account_creation_date",
+        "account_frequency",
+        "total_transactions",
+        f"CASE WHEN halvings > 0 THEN {HALVED_AVERAGE} ELSE avg_order_amount END AS avg_order_amount",
+        f"IF(lends, '{HAS_LOAN}', loan_presence) AS loan_presence",
+        f"IF(moves, '{ACTIVE}', account_status) AS account_status",
+    )
+    stubs = cascades.filter("wide_rows IS NULL").selectExpr(
+        "account_id",
+        "CAST(NULL AS DATE) AS account_creation_date",
+        "CAST(NULL AS STRING) AS account_frequency",
+        "CAST(0 AS DECIMAL(38,0)) AS total_transactions",
+        "CAST(0 AS DECIMAL(36,4)) AS avg_order_amount",
+        f"IF(lending > 0, '{HAS_LOAN}', '{NO_LOAN}') AS loan_presence",
+        f"'{INACTIVE}' AS account_status",
     )
     null_rows = loans.filter(F.col("account_id").isNull()).select(
         F.col("account_id"),
@@ -223,7 +254,7 @@ def propagate_new_loans(
         F.when(F.col("loan_amount") > 0, F.lit(HAS_LOAN)).otherwise(F.lit(NO_LOAN)).alias("loan_presence"),
         F.lit(INACTIVE).alias("account_status"),
     )
-    new_summary = fold_summary(summary, events, passthrough=null_rows)
+    new_summary = changed.unionByName(stubs).unionByName(null_rows)
     return upsert_loans(wide, feed), new_summary
 
 
@@ -319,3 +350,15 @@ def validate_loan_feed(feed: DataFrame, loans: DataFrame, accounts: DataFrame) -
         .filter(F.size("problems") > 0)
         .select("seq", "loan_id", "problems")
     )
+
+
+def feed_quarantine_report(checked: DataFrame) -> DataFrame:
+    """Per problem name: how many messages of `feed_problems` have it and how many
+    distinct accounts they name; zeros for a problem that none has."""
+    found = checked.select(F.explode("problems").alias("problem"), "account_id", F.lit(1).alias("n"))
+    names = checked.sparkSession.createDataFrame(
+        [(name, None, 0) for name in FEED_PROBLEMS], "problem string, account_id bigint, n int"
+    )
+    return found.unionByName(names).groupBy("problem").agg(
+        F.sum("n").alias("n_loans"), F.count_distinct("account_id").alias("n_accounts")
+    )

@@ -21,14 +21,12 @@ passes straight through.  Event kinds:
 ``I``  a wide-table insert (``new`` image)
 ``U``  a wide-table update (``old`` and ``new`` images)
 ``D``  a wide-table delete (``old`` image)
-``L``  a new loan on an account, with the account's wide-table row count
-       and whether any of those rows has a positive or NULL total
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,14 +36,14 @@ from creditwh.schemas import ACTIVE, HAS_LOAN, INACTIVE, NO_LOAN, SUMMARY_COLUMN
 
 SCALE = 10_000  # averages are kept in units of 1e-4
 FIRST_SEQ = -(2**63)
+WIDE = Context(prec=60)  # Python's default of 28 digits would round large averages
 
 EVENT_COLUMNS = (
     "account_id bigint, seq bigint, kind string, "
     "row_date date, row_freq string, total decimal(38,0), avg decimal(36,4), "
     "presence string, status string, "
     "new_date date, new_freq string, new_txn decimal(32,0), old_txn decimal(32,0), "
-    "new_ord decimal(32,0), old_ord decimal(32,0), new_loan decimal(10,0), "
-    "wide_rows bigint, any_txn_positive boolean, any_txn_null boolean, any_ord_null boolean"
+    "new_ord decimal(32,0), old_ord decimal(32,0), new_loan decimal(10,0)"
 )
 SUMMARY_DDL = (
     "account_id bigint, account_creation_date date, account_frequency string, "
@@ -64,7 +62,7 @@ def _int(v) -> int | None:
 def _units(v) -> int | None:
     if v is None or (isinstance(v, float) and v != v) or v is pd.NA:
         return None
-    return int(Decimal(v).scaleb(4))
+    return int(WIDE.scaleb(Decimal(v), 4))
 
 
 def half_away(twice: int) -> int:
@@ -74,139 +72,123 @@ def half_away(twice: int) -> int:
     return (twice + 1) // 2 if twice > 0 else (twice - 1) // 2
 
 
-def halve_times(units: int | None, times: int) -> int | None:
-    """Halve ``times`` times, rounding each step half away from zero.
+def _positive(v: int | None) -> bool:
+    return v is not None and v > 0
 
-    Repeated half-away halving of a non-negative integer equals one ceiling
-    division by ``2**times``, so no loop is needed.
-    """
-    if units is None or times <= 0:
-        return units
-    magnitude = abs(units)
-    if times > magnitude.bit_length() + 1:
-        shrunk = 1 if magnitude else 0
-    else:
-        shrunk = (magnitude + (1 << times) - 1) >> times
-    return -shrunk if units < 0 else shrunk
-
-
-def _add(*terms: int | None) -> int | None:
-    if any(t is None for t in terms):
-        return None
-    return sum(terms)
 
-
-def _positive(v: int | None) -> bool | None:
-    return None if v is None else v > 0
+def _difference(new: int | None, old: int | None) -> int | None:
+    return None if new is None or old is None else new - old
 
 
 class AccountFold:
-    """Live summary rows of one account and the rules that change them."""
+    """Live summary rows of one account and the rules that change them.
+
+    A change touches every row that the account has at that time.  So it is noted
+    once, with its time, and not in each row: totals share one running shift, rows
+    of equal average form one group (halving soon makes them equal), and a label
+    set for all rows beats those of older rows.  A change then costs about the
+    same however many rows there are.
+    """
 
     def __init__(self, keyed_inserts: bool):
         self.keyed_inserts = keyed_inserts
-        self.rows: list[list] = []  # [date, freq, total, avg_units, presence, status]
-        self.wide_rows: int | None = None
-        self.any_txn_positive = False
-        self.any_txn_null = False
-        self.any_ord_null = False
+        self.time = 0
+        self.rows: list[tuple] = []  # (time, date, freq, era, total less shift, presence, status)
+        self.era = 0  # a NULL in a change ends an era: the totals of its rows stay NULL
+        self.shift = 0
+        self.totals: set[int] = set()  # of this era, less shift
+        self.zeroed: dict[tuple, int] = {}  # (era, total less shift) -> when it last fell to zero
+        self.averages: dict[int, list[int]] = {}  # average less its shift -> numbers of rows
+        self.average_shift = 0
+        self.lent = self.active = 0  # when all rows last became 'Has Loan', 'Active'
+
+    def _append(self, date, freq, total: int | None, average: int | None, presence, status) -> None:
+        if average is not None:
+            self.averages.setdefault(average - self.average_shift, []).append(len(self.rows))
+        if total is not None:
+            total -= self.shift
+            self.totals.add(total)
+        self.rows.append((self.time, date, freq, self.era, total, presence, status))
+
+    def _add_to_totals(self, change: int | None) -> None:
+        if change is None:
+            self.era, self.shift, self.totals = self.era + 1, 0, set()
+        else:
+            self.shift += change
+
+    def _halve_averages(self, change: int | None) -> None:
+        """Every average becomes (average + change) / 2."""
+        halved: dict[int, list[int]] = {}
+        for value, members in self.averages.items() if change is not None else ():
+            value = half_away(value + self.average_shift + change * SCALE)
+            others = halved.get(value, [])
+            if len(others) > len(members):
+                members, others = others, members
+            members.extend(others)
+            halved[value] = members
+        self.averages, self.average_shift = halved, 0
+
+    def _label(self, loan: int | None, total: int | None) -> None:
+        if _positive(loan):
+            self.lent = self.time
+        if _positive(total):
+            self.active = self.time
 
     def existing(self, ev) -> None:
-        self.rows.append(
-            [ev.row_date, ev.row_freq, _int(ev.total), _units(ev.avg), ev.presence, ev.status]
-        )
+        self._append(ev.row_date, ev.row_freq, _int(ev.total), _units(ev.avg), ev.presence, ev.status)
 
     def insert(self, ev) -> None:
         txn, ord_, loan = _int(ev.new_txn), _int(ev.new_ord), _int(ev.new_loan)
         if self.keyed_inserts and self.rows:
-            for row in self.rows:
-                row[2] = _add(row[2], txn)
-                row[3] = None if row[3] is None or ord_ is None else half_away(row[3] + ord_ * SCALE)
-                if _positive(loan):
-                    row[4] = HAS_LOAN
-                if _positive(txn):
-                    row[5] = ACTIVE
+            self._add_to_totals(txn)
+            self._halve_averages(ord_)
+            self._label(loan, txn)
             return
-        self.rows.append(
-            [
-                ev.new_date,
-                ev.new_freq,
-                txn,
-                None if ord_ is None else ord_ * SCALE,
-                HAS_LOAN if _positive(loan) else NO_LOAN,
-                ACTIVE if _positive(txn) else INACTIVE,
-            ]
+        self._append(
+            ev.new_date,
+            ev.new_freq,
+            txn,
+            None if ord_ is None else ord_ * SCALE,
+            HAS_LOAN if _positive(loan) else NO_LOAN,
+            ACTIVE if _positive(txn) else INACTIVE,
         )
 
     def update(self, ev) -> None:
-        new_txn, old_txn = _int(ev.new_txn), _int(ev.old_txn)
-        new_ord, old_ord = _int(ev.new_ord), _int(ev.old_ord)
-        loan = _int(ev.new_loan)
-        for row in self.rows:
-            row[2] = None if row[2] is None or new_txn is None or old_txn is None else row[2] + new_txn - old_txn
-            if row[3] is None or new_ord is None or old_ord is None:
-                row[3] = None
-            else:
-                row[3] = half_away(row[3] + (new_ord - old_ord) * SCALE)
-            if _positive(loan):
-                row[4] = HAS_LOAN
-            if _positive(new_txn):
-                row[5] = ACTIVE
+        self._add_to_totals(_difference(_int(ev.new_txn), _int(ev.old_txn)))
+        self._halve_averages(_difference(_int(ev.new_ord), _int(ev.old_ord)))
+        self._label(_int(ev.new_loan), _int(ev.new_txn))
 
     def delete(self, ev) -> None:
         old_txn, old_ord = _int(ev.old_txn), _int(ev.old_ord)
-        for row in self.rows:
-            row[2] = None if row[2] is None or old_txn is None else row[2] - old_txn
+        self._add_to_totals(None if old_txn is None else -old_txn)
+        if -self.shift in self.totals:
+            self.zeroed[self.era, -self.shift] = self.time
+        if old_ord is None:
+            self.averages = {}
+        else:
             # (2 * avg - ord) / 2 is exact: ord is whole, so ord * SCALE is even.
-            row[3] = None if row[3] is None or old_ord is None else row[3] - old_ord * SCALE // 2
-            if row[2] is not None and row[2] == 0:
-                row[4] = NO_LOAN
-                row[5] = INACTIVE
-
-    def loan(self, ev) -> None:
-        if self.wide_rows is None:
-            self.wide_rows = int(ev.wide_rows or 0)
-            self.any_txn_positive = bool(ev.any_txn_positive)
-            self.any_txn_null = bool(ev.any_txn_null)
-            self.any_ord_null = bool(ev.any_ord_null)
-        amount = _int(ev.new_loan)
-        if self.wide_rows == 0:
-            # Unseen account: one stub wide row is inserted, and the insert
-            # trigger appends its summary row.
-            self.rows.append(
-                [None, None, 0, 0, HAS_LOAN if _positive(amount) else NO_LOAN, INACTIVE]
-            )
-            self.wide_rows, self.any_txn_positive = 1, False
-            self.any_txn_null = self.any_ord_null = False
-            return
-        # Known account: every wide row is updated with unchanged totals, and
-        # each row update fires the update trigger once on every summary row.
-        for row in self.rows:
-            row[2] = None if self.any_txn_null else row[2]
-            row[3] = None if self.any_ord_null else halve_times(row[3], self.wide_rows)
-            if _positive(amount):
-                row[4] = HAS_LOAN
-            if self.any_txn_positive:
-                row[5] = ACTIVE
+            self.average_shift -= old_ord * SCALE // 2
 
     def apply(self, ev) -> None:
-        {"S": self.existing, "I": self.insert, "U": self.update, "D": self.delete, "L": self.loan}[
-            ev.kind
-        ](ev)
+        self.time += 1
+        {"S": self.existing, "I": self.insert, "U": self.update, "D": self.delete}[ev.kind](ev)
 
     def output(self, account_id: int) -> list[tuple]:
-        return [
-            (
-                account_id,
-                date,
-                freq,
-                None if total is None else Decimal(total),
-                None if avg is None else Decimal(avg).scaleb(-4),
-                presence,
-                status,
-            )
-            for date, freq, total, avg, presence, status in self.rows
-        ]
+        averages = {
+            row: WIDE.scaleb(Decimal(value + self.average_shift), -4)
+            for value, members in self.averages.items()
+            for row in members
+        }
+        out = []
+        for number, (time, date, freq, era, total, presence, status) in enumerate(self.rows):
+            zeroed = self.zeroed.get((era, total), 0)
+            if max(self.lent, zeroed) > time:
+                presence = HAS_LOAN if self.lent > zeroed else NO_LOAN
+            if max(self.active, zeroed) > time:
+                status = ACTIVE if self.active > zeroed else INACTIVE
+            total = None if total is None or era != self.era else Decimal(total + self.shift)
+            out.append((account_id, date, freq, total, averages.get(number), presence, status))
+        return out
 
 
 def fold_sorted_events(batches: Iterator[pd.DataFrame], keyed_inserts: bool) -> Iterator[pd.DataFrame]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditwh.operators import analytics, marts
+from creditwh.operators import analytics, cleanse, conform, maintenance, marts
 from creditwh.operators.cleanse import invalid_date_counts
 from creditwh.operators.prune import quarantined_rows
 from creditwh.plans.layers import cleansed, loaded
@@ -126,7 +126,6 @@ def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
     return _count_rows({name: warehouse.table(name) for name in names}, "table")
 
 
-
 def quarantine_feed(checked_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store feed messages that pass every check apart from those that fail,
     and return (seq, loan_id, problems) for the rejected ones."""
@@ -140,6 +139,24 @@ def quarantine_feed(checked_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return stored["loan_feed_rejected"].select("seq", "loan_id", "problems")
 
 
+def register_new_loans(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the feed's valid loans to the stored loans, wide table and summary, and
+    return the loans.  Rejected ones go to the quarantine with their problems.
+
+    The three tables change together, after all are written, so a job that fails
+    can run again; a loan that is already stored is rejected and changes nothing.
+    """
+    quarantine_feed(maintenance.feed_problems(feed, warehouse.table("loans"), warehouse.table("accounts")), warehouse)
+    accepted = quarantine_area(warehouse).table("loan_feed_accepted")
+    loans = warehouse.table("loans")
+    added = conform.conform_loans(cleanse.normalize_loan_dates(accepted)).select(*loans.columns)
+    wide, summary = maintenance.propagate_new_loans(
+        warehouse.table(WIDE_TABLE), warehouse.table(SUMMARY_TABLE), accepted
+    )
+    changed = {"loans": loans.unionByName(added), WIDE_TABLE: wide, SUMMARY_TABLE: summary}
+    return warehouse.write_tables(changed)["loans"]
+
+
 def operational_schemas(spark: SparkSession) -> dict[str, StructType]:
     """The declared schema of each operational table, taken from the load's
     own plans over empty extracts, so declarations and loads cannot drift."""

@@ -31,8 +31,8 @@ from creditwh.plans import build
 from creditwh.plans.layers import cleansed, loaded, wide_table_inputs
 from creditwh.plans.load import load_operational_layer as load_layer
 from creditwh.sources.delimited import load_csv_by_position, write_csv
-from creditwh.sources.extracts import extract_path, read_extract, read_extracts
-from creditwh.schemas import CHANGE_SCHEMA, LOAN_FEED_SCHEMA, SUMMARY_TABLE
+from creditwh.sources.extracts import extract_path, read_as_stored, read_extract, read_extracts
+from creditwh.schemas import CHANGE_SCHEMA, EXTRACTS, LOAN_FEED_SCHEMA, SUMMARY_TABLE
 from creditwh.sources.warehouse import Warehouse, checkpoint_root
 from creditwh.streaming import jobs as streaming
 
@@ -109,7 +109,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.profile_tables(read_extracts(spark, folder))
+    return integrity.profile_tables({name: read_as_stored(spark, folder, name) for name in EXTRACTS})
 
 
 def flag_missing_operation(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,6 +333,19 @@ def validate_loan_feed(spark: SparkSession, folder: str) -> DataFrame:
     return build.quarantine_feed(maintenance.feed_problems(_feed(spark, folder), t["loans"], t["accounts"]), warehouse)
 
 
+def register_new_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then store the feed's valid loans in it."""
+    warehouse = Warehouse.for_session(spark)
+    build.build_warehouse(read_extracts(spark, folder), warehouse)
+    return build.register_new_loans(_feed(spark, folder), warehouse)
+
+
+def loan_feed_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    checked = maintenance.feed_problems(_feed(spark, folder), t["loans"], t["accounts"])
+    return maintenance.feed_quarantine_report(checked)
+
+
 # -- analyses ----------------------------------------------------------------------
 def plain_account_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = _loaded(spark, folder)
@@ -364,6 +377,20 @@ def repayment_by_district(spark: SparkSession, folder: str) -> DataFrame:
     return insight.repayment_by_district(t["loans"], t["accounts"], t["districts"])
 
 
+def repayment_by_district_and_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.repayment_by_district_and_frequency(t["loans"], t["accounts"], t["districts"])
+
+
+def monthly_posting_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return insight.monthly_posting_flows(cleanse.normalize_posting_dates(read_extract(spark, folder, "postings")))
+
+
+def missed_loan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return insight.missed_loan_payments(t["loans"], t["postings"])
+
+
 def repayment_by_owner_card_type(spark: SparkSession, folder: str) -> DataFrame:
     t = _loaded(spark, folder)
     return insight.repayment_by_owner_card_type(t["loans"], t["dispositions"], t["cards"])

@@ -96,10 +96,6 @@ def wide_table_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return prune_for_wide_table(conformed(cleansed(raw)))
 
 
-def loaded_from_cleansed(cleansed_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return prune_tables(conformed(cleansed_tables))
-
-
 # Reference SQL (DuckDB, over the raw extracts as views): the loaded layer as
 # the load's statements state it -- markers to NULL, money rounded half away
 # from zero, dates decoded, and orphans deleted with NOT IN, whose NULL rules

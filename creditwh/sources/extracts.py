@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditwh.schemas import CHANGE_SCHEMA, EXTRACTS, LOAN_FEED_SCHEMA
 
-# Column layout of each raw extract as delivered.  Declaring it means the
-# reader never has to open file footers on the driver to infer it.
+# Column layout of each raw extract as delivered.
 RAW_SCHEMAS = {
     "districts": "a1 bigint, a2 string, a3 string, a4 bigint, a5 int, a6 int, a7 int, a8 int, "
     "a9 int, a10 double, a11 int, a12 string, a13 double, a14 int, a15 string, a16 int",
@@ -34,10 +33,23 @@ def extract_path(folder: str, name: str) -> str:
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one extract; columns are pruned and filters pushed by Spark."""
-    schema = RAW_SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(extract_path(folder, name))
+    """Read one extract; columns are pruned and filters pushed by Spark.
+
+    Fails when a declared column is missing, which would otherwise read as NULL.
+    """
+    stored = read_as_stored(spark, folder, name)
+    if name not in RAW_SCHEMAS:
+        return stored
+    declared = spark.read.schema(RAW_SCHEMAS[name]).parquet(extract_path(folder, name))
+    missing = {column.lower() for column in declared.columns} - {column.lower() for column in stored.columns}
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+    return declared
+
+
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One extract with the columns and types of its files."""
+    return spark.read.parquet(extract_path(folder, name))
 
 
 def read_extracts(

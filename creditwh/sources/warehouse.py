@@ -96,9 +96,6 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def objects(self) -> list[str]:
-        return [t.name for t in self.spark.catalog.listTables(self.database)]
-
     # -- tables --------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))

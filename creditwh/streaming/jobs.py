@@ -30,8 +30,10 @@ from creditwh.streaming.state import INITIAL_BATCH, MESSAGES, VersionedState
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over ``path``: one Parquet file, or a folder of part files."""
+    """A file stream over ``path``: one Parquet file, or a folder of part files,
+    also in folders below it."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("recursiveFileLookup", True)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # as a pattern, a path may also name a file
 
 
