@@ -65,6 +65,21 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite, F.lit(False))
 
 
+def _first_of_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Places, in order, at which a pair of values (a, b) stands for the first time."""
+    order = np.lexsort((b, a))  # stable, so that the first of equal pairs stays first
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)
+    return np.sort(order[new])
+
+
+def _rows_to_find(ids: np.ndarray, k: int) -> int:
+    """How many distinct vectors hold at least `k` different ids, if each id stands
+    once in `ids` for every distinct vector that it has."""
+    counts = np.sort(np.unique(ids, return_counts=True)[1])[::-1]
+    return int(counts[: k - 1].sum()) + 1
+
+
 def _packed(vectors: DataFrame, size: int, keep: int) -> DataFrame:
     """`vectors` (id, vector) as rows of `_PACKED` with up to `size` vectors."""
 
@@ -76,6 +91,7 @@ def _packed(vectors: DataFrame, size: int, keep: int) -> DataFrame:
         copy_of = np.argsort(by_id)[copy_of]
         id_of = np.sort(id_of)
         order = np.lexsort((id_of, copy_of))
+        order = order[_first_of_pairs(copy_of[order], id_of[order])]
         place = np.arange(len(order)) - np.searchsorted(copy_of[order], copy_of[order])
         order = order[place < keep]
         packed = [matrix.shape[1], id_of[order].tobytes(), copy_of[order].tobytes(), distinct.tobytes()]
@@ -126,11 +142,13 @@ def search_all(vectors: DataFrame, queries: DataFrame, k: int, search: Search, s
             for row in batch.itertuples(index=False):
                 query_ids, query_copies, query_rows = _unpack(row, "query")
                 ids, copies, rows = _unpack(row, "candidate")
-                q, c, scores = search(query_rows, rows, k + 1)
+                q, c, scores = search(query_rows, rows, _rows_to_find(ids, k + 1))
                 pair, at = _expanded(c, copies)
                 q, scores = q[pair], scores[pair]
                 order = np.lexsort((ids[at], -scores, q))
                 q, scores, found = q[order], scores[order], ids[at[order]]
+                once = _first_of_pairs(q, found)  # an id with several vectors counts with its best score
+                q, scores, found = q[once], scores[once], found[once]
                 few = np.arange(len(q)) - np.searchsorted(q, q) <= k  # one of them may be the query itself
                 q, scores, found = q[few], scores[few], found[few]
                 pair, at = _expanded(q, query_copies)

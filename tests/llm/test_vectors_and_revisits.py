@@ -60,6 +60,23 @@ def test_projected_search_finds_nearly_all(vectors):
     assert hits >= 0.9 * 20 * len(want)
 
 
+def test_repeated_rows_take_no_places(spark):
+    # Made-up vectors: every row stands there three times, and id 7 also has 40 vectors close to the query.
+    rng = np.random.default_rng(6)
+    rows = [(i, [10.0 - 0.125 * i, *rng.integers(-1, 2, 3).astype(float).tolist()], 0.0) for i in range(60)]
+    rows += [(7, [20.0 + i, 0.0, 0.0, 0.0], 0.0) for i in range(40)]
+    rows += [(100 + i, [9.0, 0.0, 0.0, 0.0], 0.0) for i in range(30)]
+    vectors = spark.createDataFrame(3 * rows, COLUMNS).coalesce(1)
+    asked = np.array(rows[0][1])
+    best: dict[int, float] = {}
+    for i, row, _ in rows[1:]:
+        best[i] = max(best.get(i, -np.inf), float(np.array(row) @ asked))
+    want = sorted(best.items(), key=lambda item: (-item[1], item[0]))[:20]
+    query = vectors.filter("vec_id = 0")
+    assert found(exact_top_vectors(vectors, query, k=20, scale=8)) == {0: [(i, 64 * score) for i, score in want]}
+    assert found(nearest_by_projection(vectors, query, k=20)) == {0: want}
+
+
 def test_searches_of_nothing(vectors):
     for search in (exact_top_vectors, nearest_by_projection):
         assert search(vectors.limit(0), vectors).count() == 0
