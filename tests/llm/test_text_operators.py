@@ -210,6 +210,22 @@ def test_blocks_of_broken_markup():
     assert page_blocks(None) == [] and page_blocks("<p") == []
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p>a<svg/>b</p><p>c</p><svg><text>no</text></svg>", ["ab", "c"]),
+        ("<p>a<svg-icon></svg-icon></p><p>b</p>", ["a", "b"]),
+        ("<p>a <svg viewBox='0 0'><g><path d='M0'/></g><text>no</text></svg>b</p>", ["a b"]),
+        ("<div><p>a<svg><path></p><p>b</p></div><p>c</p>", ["a", "b", "c"]),
+        ("<svg><path><p>a</p>", ["a"]),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds<math/>.</p>", ["so x=1 holds."]),
+        ("<object><p>no</p></object><p>a</p><script>no", ["a"]),
+    ],
+)
+def test_drawings_and_formulas_cut_nothing_off(page, texts):
+    assert [b.text for b in page_blocks(page)] == texts
+
+
 def test_main_text_leaves_out_the_surroundings(spark):
     # Made-up pages in several layouts.
     page = (
