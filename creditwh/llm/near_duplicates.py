@@ -9,26 +9,28 @@ minhashes a document.  Here two collections of `bands` short groups are made,
 and every pair (one group of each collection) keys a table: `bands` squared
 tables from 2 * bands * `rows` minhashes, about a square root of the usual work.
 
-*Linear candidates.*  Texts with the same shingle set are one vertex.  In each
-shared bucket every vertex is compared, on full shingle sets, with the bucket's
-leader: the vertex with the most bucket-mates over all tables, which is the most
-central text of a group of copies.  Buckets that still hold several components
-are then ordered by the keys of other tables and neighbours are compared, again
-and again until a pass finds no new link.  So the work grows with the bucket
-entries, never with the square of a group's size, and no bucket is ever
-collected: hot buckets are combined map-side or joined.
+*Leaders.*  Texts with the same shingle set are one vertex.  In each shared
+bucket every vertex is compared, on full shingle sets, with the bucket's leader:
+the vertex with the most bucket-mates over all tables, which is the most central
+text of a group of copies.  This joins large groups in linear time.
+
+*The others.*  Texts that share a bucket but no component may still be linked to
+each other, as two copies among many texts with one long passage in common.
+Their shingles are put in order, rarest first.  Of two sets that need `o` common
+shingles to be similar enough, the first `size - o + 1` of each must then share
+one.  So only texts that share such a shingle are compared, and every pair of
+them is, unless it is in one component by then.  A common passage comes last in
+the order and brings no texts together that it does not make similar.
 """
 
 from __future__ import annotations
 
 import hashlib
-import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditwh.llm.key_filter import split_by_keys
@@ -36,10 +38,11 @@ from creditwh.llm.shingles import mixed, word_shingles
 from creditwh.operators.graph import connected_components
 from creditwh.sources.warehouse import stored
 
-#: Orders in which one pass looks for neighbours.
-SORTS = 2
-#: Bucket entries that one ordered window holds at most, on average.
-STRIPE = 4096
+#: Members of a list that are compared with all others in the first round; each
+#: later round takes `FASTER` times as many.
+FIRST, FASTER = 4, 8
+#: Ratio of the largest to the smallest set of one size class.
+CLASS = 1.025
 
 
 def _group_hashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -108,39 +111,72 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _neighbours(entries: DataFrame, components: DataFrame, step: int, bands: int, agreeing: int) -> DataFrame:
-    """Pairs of different components that stand side by side in a bucket, when
-    its entries are ordered by their keys in each of `SORTS` other tables, and
-    that have at least `agreeing` MinHash groups in common."""
-    labelled = entries.join(components, "vertex", "left").withColumn(
-        "component", F.coalesce("component", "vertex")
-    )
-    unsettled = (
-        labelled.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .filter("low < high")
-        .select("key")
-    )
+def _labelled(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """`entries` with the component of their vertex, which is itself without a link."""
+    return entries.join(components, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+
+
+def _prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, vertex, own, other, size of the key's list), so that any two of `sets` that are
+    similar enough share a key, with `own` and `other` exchanged.  Keys name a shingle and the size classes of both
+    sets, because the number of shingles needed in common depends on both sizes."""
+    each = sets.select("vertex", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
     ordered = (
-        labelled.join(unsettled, "key")
-        .withColumn("shift", F.explode(F.sequence(F.lit(SORTS * step), F.lit(SORTS * step + SORTS - 1))))
-        .withColumn("place", F.expr(
-            f"xxhash64(shift, first[(pair div {bands} + shift) % {bands}], "
-            f"second[(pair + shift div {bands} + shift) % {bands}])"
-        ))
-        .withColumn("stripe", F.expr(f"pmod(place, 1 + size div {STRIPE})"))
+        each.join(common, "shingle")
+        .groupBy("vertex", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
     )
-    window = Window.partitionBy("key", "shift", "stripe").orderBy("place", "vertex")
-    common = " + ".join(
-        f"size(filter(sequence(0, {bands - 1}), n -> {side}[n] = before.{side}[n]))" for side in ("first", "second")
+
+    def size_class(size: str) -> str:
+        return f"int(floor(ln({size}) / ln({CLASS}D)))"
+
+    lists = (
+        ordered.withColumn("own", F.expr(size_class("n")))
+        .withColumn("other", F.explode(F.expr(
+            f"sequence({size_class(f'({percent} * n + 99) div 100')}, {size_class(f'100 * n div {percent}')})"
+        )))
+        .withColumn("needed", F.expr(
+            f"int(ceil({percent} * (n + floor(power({CLASS}D, other))) / {100 + percent}))"
+        ))
+        .withColumn("shared", F.expr("slice(shared, 1, greatest(0, size(shared) - needed + 1))"))
+        .select("vertex", "own", "other", F.explode("shared.shingle").alias("shingle"))
+        .select(F.expr("xxhash64(least(own, other), greatest(own, other), shingle)").alias("key"), "vertex", "own", "other")
     )
-    return (
-        ordered.withColumn("before", F.lag(F.struct("vertex", "component", "first", "second")).over(window))
-        .filter("before.component != component")
-        .filter(f"{common} >= {agreeing}")
-        .select(F.least("vertex", "before.vertex").alias("a"), F.greatest("vertex", "before.vertex").alias("b"))
-        .distinct()
+    lists = stored(lists)
+    sizes = lists.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"), F.expr("min(own) < max(own) OR bool_or(own = other)").alias("both")
     )
+    return stored(lists.join(sizes.filter("size > 1 AND both").drop("both"), "key"))
+
+
+def _with_all_links(components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """`components` joined by every link between two of `sets`."""
+    lists = _prefix_lists(sets, percent)
+    start, end = 0, FIRST
+    while True:
+        labelled = _labelled(lists.filter(F.col("size") > start), components)
+        unsettled = (
+            labelled.groupBy("key")
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            .filter("low < high")
+        )
+        members = stored(
+            labelled.join(unsettled.select("key"), "key")
+            .withColumn("place", F.expr("pmod(xxhash64(key, vertex), size)"))
+            .filter(F.col("place") >= start)
+        )
+        if members.isEmpty():
+            return components
+        one, other = members.filter(F.col("place") < end).alias("one"), members.alias("other")
+        pairs = one.join(other, F.expr(
+            "one.key = other.key AND one.own = other.other AND one.other = other.own AND one.component != other.component "
+            "AND (one.place < other.place OR one.place = other.place AND one.vertex < other.vertex)"
+        )).select(F.expr("least(one.vertex, other.vertex)").alias("a"), F.expr("greatest(one.vertex, other.vertex)").alias("b"))
+        found = stored(_links(pairs.distinct(), sets, percent))
+        if not found.isEmpty():
+            components = stored(connected_components(components.unionAll(found)).toDF("vertex", "component"))
+        start, end = end, FASTER * end
 
 
 def near_duplicates(
@@ -182,23 +218,19 @@ def near_duplicates(
     candidates = stored(vertices.join(centrality, "vertex"))
     sets = stored(_shingle_sets(docs, candidates, width))
 
-    entries = entries.join(candidates.select("vertex", "mates", "first", "second"), "vertex")
+    entries = entries.join(candidates.select("vertex", "mates"), "vertex")
     leaders = entries.groupBy("key").agg(F.max(F.struct("mates", "vertex")).getField("vertex").alias("leader"))
-    pairs = (
-        entries.join(leaders, "key")
-        .filter("vertex != leader")
-        .select(F.least("vertex", "leader").alias("a"), F.greatest("vertex", "leader").alias("b"))
-        .distinct()
+    others = stored(entries.join(leaders, "key").filter("vertex != leader").select("key", "vertex", "leader"))
+    pairs = others.select(F.least("vertex", "leader").alias("a"), F.greatest("vertex", "leader").alias("b")).distinct()
+    components = stored(connected_components(_links(pairs, sets, percent)).toDF("vertex", "component"))
+    unsettled = (
+        _labelled(others, components)
+        .groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("low < high")
     )
-    links = stored(_links(pairs, sets, percent))
-    expected = 2 * bands * (percent / 100) ** rows  # groups in common at the least similarity
-    agreeing = int(expected - 2 * math.sqrt(expected * (1 - (percent / 100) ** rows)))
-    for step in itertools.count():
-        components = stored(connected_components(links).toDF("vertex", "component"))
-        found = stored(_links(_neighbours(entries, components, step, bands, agreeing), sets, percent))
-        if found.isEmpty():
-            break
-        links = components.unionAll(found)
+    open_vertices = others.join(unsettled, "key", "left_semi").select("vertex").distinct()
+    components = _with_all_links(components, stored(sets.join(open_vertices, "vertex", "left_semi")), percent)
 
     labelled = members.join(components, "vertex", "left").withColumn(
         "component", F.coalesce("component", "vertex", "row")

@@ -64,6 +64,19 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert all(got[i].n_shingles == len(s) and got[i].kept == (label[i] == i) for i, s in enumerate(sets))
 
 
+def test_copies_are_found_among_texts_with_a_common_passage(spark):
+    # Made-up texts: all share a passage that makes them 0.77 alike; 2i and 2i + 1 are 0.87 alike for i < 100.
+    passage = [f"p{i}" for i in range(174)]
+    rows = []
+    for i in range(1500):
+        shared = 12 if i < 200 else 0
+        own = [f"c{i // 2}x{n}" for n in range(shared)] + [f"o{i}x{n}" for n in range(26 - shared)]
+        rows.append((i, " ".join(passage + own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, width=1, percent=85).collect()}
+    assert got == {i: i - i % 2 if i < 200 else i for i in range(1500)}
+
+
 def test_one_document_of_each_group_stays(docs, texts):
     repeated = docs.unionAll(docs.filter("doc_id = 3"))
     kept = near_duplicates.without_near_duplicates(repeated, width=3, percent=85)
