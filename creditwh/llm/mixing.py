@@ -6,10 +6,10 @@ among the others.
 
 *Blocks.*  A source's documents are dealt into blocks of about `BLOCK` documents
 and the blocks are put in a random order.  Whole passes over all blocks are
-drawn first, then blocks in that order until the target is reached; the last of
-them is filled with its longest documents that still fit.  Documents stay whole,
-so a source comes within a short document of its target, unless one document
-outweighs what is still owed.
+drawn first, then blocks in that order until one does not fit; of that one the
+longest documents that still fit are taken.  What is then still owed comes from
+the following blocks in the same way, without the documents that are too long for
+it, until the target is reached or no document fits.
 
 *Shards.*  The number of blocks that each source owes is split between the two
 halves of the output shards by a multivariate hypergeometric draw, and so on
@@ -61,8 +61,43 @@ def _last_block(group: pd.DataFrame) -> pd.DataFrame:
     for size in group["size"]:
         chosen.append(size <= room)
         room -= size if size <= room else 0
-    return group.loc[chosen, ["doc_id", "source_key"]]
-
+    return group.loc[chosen, ["doc_id", "source_key", "size"]]
+
+
+def _filled(dealt: DataFrame, blocks: DataFrame, owed: list[tuple[str, float, int]]) -> tuple[DataFrame, DataFrame]:
+    """(blocks that give what is `owed` beyond whole passes, documents chosen from
+    the partly drawn ones).  `owed` has each source's words and the place of the
+    last block that was looked at.  Of a block with `most`, longer documents are left out."""
+    spark = dealt.sparkSession
+    docs = dealt.select("source_key", "doc_id", "size", "block").join(blocks.drop("passes"), ["source_key", "block"])
+    drawn = spark.createDataFrame([], "source_key string, block long, partial boolean, most double")
+    chosen = spark.createDataFrame([], "source_key string, doc_id long")
+    upto = Window.partitionBy("source_key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    while owed := [row for row in owed if row[1] >= 1]:
+        state = F.broadcast(spark.createDataFrame(owed, "source_key string, owed double, last int"))
+        fitting = docs.join(state, "source_key").filter("place > last AND size <= owed")
+        part = stored(
+            fitting.groupBy("source_key", "block", "place", "longest", "owed", "last")
+            .agg(F.sum("size").alias("words"))
+            .filter("words > 0 OR last < 0")
+            .withColumn("room", F.col("owed") - F.sum("words").over(upto) + F.col("words"))
+            .filter("room > 0")
+            .withColumn("partial", F.col("room") < F.col("words"))
+            .withColumn("most", F.expr("CASE WHEN longest > owed THEN owed END"))
+        )
+        split = part.filter("partial").select("source_key", "block", "place", "room")
+        picked = stored(
+            fitting.select("source_key", "doc_id", "size", "block")
+            .join(split, ["source_key", "block"])
+            .groupBy("source_key")
+            .applyInPandas(_last_block, "doc_id long, source_key string, size long")
+        )
+        drawn = drawn.unionByName(part.select(*drawn.columns))
+        chosen = chosen.unionByName(picked.select(*chosen.columns))
+        taken = picked.groupBy("source_key").agg(F.sum("size").alias("taken"))
+        left = F.col("room") - F.coalesce("taken", F.lit(0))
+        owed = [tuple(row) for row in split.join(taken, "source_key", "left").select("source_key", left, "place").collect()]
+    return drawn, chosen
 
 def _dealt(rows: DataFrame, recipe: DataFrame, seed: int) -> DataFrame:
     """`rows` (doc_id, source_key and others) with their source's recipe and their block."""
@@ -71,14 +106,22 @@ def _dealt(rows: DataFrame, recipe: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _placed(dealt: DataFrame, drawn: DataFrame, chosen: DataFrame) -> DataFrame:
-    """`dealt` rows with `shards`, the output shard of each of their copies."""
-    copies = F.expr(
-        "CASE WHEN shards IS NULL THEN array() "
-        "WHEN partial AND chosen IS NULL THEN slice(shards, 1, passes) ELSE shards END"
-    )
+def _placed(dealt: DataFrame, drawn: DataFrame, chosen: DataFrame, size: Column) -> DataFrame:
+    """`dealt` rows with `shards`, the output shard of each of their copies.  `size`,
+    the words of a row, is worked out only in blocks with documents that are too long."""
     placed = dealt.join(drawn, ["source_key", "block"], "left").join(chosen, ["source_key", "doc_id"], "left")
-    return placed.withColumn("shards", copies.cast("array<int>"))
+    left_out = F.when(F.col("partial"), F.col("chosen").isNull()).when(F.col("most").isNotNull(), size > F.col("most"))
+    copies = (
+        F.when(F.col("shards").isNull(), F.array().cast("array<int>"))
+        .when(left_out, F.expr("slice(shards, 1, passes)"))
+        .otherwise(F.col("shards"))
+    )
+    return placed.withColumn("shards", copies)
+
+
+def _words(text: str) -> Column:
+    """The number of words of a text column."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def _source_key() -> Column:
@@ -98,7 +141,7 @@ def _draw(
             "doc_id",
             "source",
             _source_key(),
-            F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+            _words("text").alias("size"),
         )
     )
     sources = (
@@ -123,24 +166,20 @@ def _draw(
     dealt = _dealt(sized, recipe, seed)
     order = Window.partitionBy("source_key").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
     blocks = stored(
-        dealt.groupBy("source_key", "block", "passes", "rest", "blocks")
-        .agg(F.sum("size").alias("words"))
+        dealt.groupBy("source_key", "block", "passes")
+        .agg(F.max("size").alias("longest"))
         .withColumn("place", F.row_number().over(order) - 1)
-        .withColumn("after", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("room", F.col("rest") - F.col("after") + F.col("words"))
-        .filter("passes > 0 OR room > 0")
     )
-    partly = blocks.filter("room > 0 AND room < words").select("source_key", "block", "room")
-    chosen = (
-        dealt.join(partly, ["source_key", "block"])
-        .select("source_key", "doc_id", "size", "room")
-        .groupBy("source_key")
-        .applyInPandas(_last_block, "doc_id long, source_key string")
-        .distinct()
-        .withColumn("chosen", F.lit(True))
+    beyond, chosen = _filled(dealt, blocks, [(key, rest, -1) for key, rest in zip(sources["source_key"], sources["rest"])])
+    chosen = chosen.distinct().withColumn("chosen", F.lit(True))
+    blocks = stored(
+        blocks.join(beyond, ["source_key", "block"], "left")
+        .withColumn("more", F.col("partial").isNotNull().cast("int"))
+        .filter("passes > 0 OR more > 0")
+        .withColumn("before", F.sum("more").over(Window.partitionBy("source_key").orderBy("place")) - F.col("more"))
     )
     owed = blocks.groupBy("source_key").agg(
-        F.sum(F.col("passes") + (F.col("room") > 0).cast("int")).alias("owed"), F.count(F.lit(1)).alias("held")
+        F.sum(F.col("passes") + F.col("more")).alias("owed"), F.count(F.lit(1)).alias("held")
     )
     owed = owed.orderBy("source_key").toPandas()
     quotas = np.zeros((shards, 0), np.int64)
@@ -153,10 +192,11 @@ def _draw(
     drawn = blocks.join(F.broadcast(ends), "source_key").select(
         "source_key",
         "block",
-        F.expr("room > 0 AND room < words").alias("partial"),
+        "partial",
+        "most",
         F.expr(
-            "transform(sequence(1, passes + int(room > 0)), n -> "
-            "size(filter(ends, e -> e <= (n - 1) * held + place)))"
+            "transform(sequence(1, passes + more), n -> "
+            "size(filter(ends, e -> e <= (n - 1) * held + IF(n > passes, before, place))))"
         ).alias("shards"),
     )
     return sized, recipe, stored(drawn), stored(chosen)
@@ -181,7 +221,7 @@ def plan_mixture(
     without one are left out.  An empty input gives an empty result.  Reruns give the same plan.
     """
     sized, recipe, drawn, chosen = _draw(docs, weights, share, repeats, shards, seed)
-    return _placed(_dealt(sized, recipe, seed), drawn, chosen).select(
+    return _placed(_dealt(sized, recipe, seed), drawn, chosen, F.col("size")).select(
         "doc_id",
         "source",
         "size",
@@ -204,7 +244,7 @@ def mixed_documents(
     partition and in random order; the columns stay as they are."""
     _, recipe, drawn, chosen = _draw(docs, weights, share, repeats, shards, seed)
     rows = docs.filter("doc_id IS NOT NULL").select("doc_id", _source_key(), F.struct("*").alias("row"))
-    copies = _placed(_dealt(rows, recipe, seed), drawn, chosen).select(
+    copies = _placed(_dealt(rows, recipe, seed), drawn, chosen, _words("row.text")).select(
         "row", "doc_id", F.posexplode("shards").alias("copy", "shard")
     )
     return (

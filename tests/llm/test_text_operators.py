@@ -169,6 +169,15 @@ def test_mixture_meets_its_targets(docs, texts):
     assert mixing.plan_mixture(docs.limit(0)).count() == 0
 
 
+def test_a_very_long_document_leaves_no_source_short(spark):
+    rows = [(i, "a b c d e f g h i j", "s") for i in range(5000)] + [(5000, "w " * 25_000, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(2)
+    for seed in range(4):
+        plan = mixing.plan_mixture(docs, share=0.6, repeats=1, shards=4, seed=seed)
+        assert 45_000 - 10 < plan.agg(F.sum("taken")).first()[0] <= 45_000
+        assert plan.filter("exists(shards, s -> s >= 4)").isEmpty()
+
+
 def test_targets_share_out_what_small_sources_cannot_give():
     found = mixing.targets(np.array([10.0, 100, 100]), np.array([5.0, 2, 1]), 315, 2)
     assert found.tolist() == pytest.approx([20, 590 / 3, 295 / 3])
