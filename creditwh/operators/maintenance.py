@@ -100,28 +100,40 @@ def stub_rows(loans: DataFrame) -> DataFrame:
     )
 
 
-def upsert_loans(wide: DataFrame, feed: DataFrame) -> DataFrame:
-    """The whole new wide table after applying the feed's loans."""
-    loans = _loan_figures(distinct_by_seq(feed))
-    winners = (
-        loans.filter(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.max_by(F.struct("loan_amount", "loan_duration", "loan_status"), "seq").alias("w"))
+def loan_totals(feed: DataFrame) -> DataFrame:
+    """What the feed's loans come to per account, whatever order they arrive in.
+
+    Every column can be merged with that of other loans, so a stream may keep them
+    running.  Loans without an account each form a group of their own (`lone`)."""
+    loans = _loan_figures(distinct_by_seq(feed)).withColumn("lone", F.expr("IF(account_id IS NULL, seq, NULL)"))
+    lends = F.coalesce(F.col("loan_amount") > 0, F.lit(False))
+    return loans.groupBy("account_id", "lone").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(lends).alias("lending"),
+        F.min_by(lends.cast("int"), "seq").alias("first_lends"),
+        F.max_by(F.struct("loan_amount", "loan_duration", "loan_status"), "seq").alias("latest"),
     )
+
+
+def upsert_loan_totals(wide: DataFrame, totals: DataFrame) -> DataFrame:
+    """The new wide table after loans that come to `loan_totals`."""
     loan_columns = ("loan_amount", "loan_duration", "loan_status")
-    updated = wide.join(winners, "account_id", "left").selectExpr(
+    latest = totals.filter(F.col("account_id").isNotNull()).select("account_id", "latest")
+    updated = wide.join(latest, "account_id", "left").selectExpr(
         *[
-            f"CAST(CASE WHEN w IS NOT NULL THEN w.{f.name} ELSE {f.name} END AS {f.dataType.simpleString()}) AS {f.name}"
+            f"CAST(CASE WHEN latest IS NOT NULL THEN latest.{f.name} ELSE {f.name} END AS {f.dataType.simpleString()}) AS {f.name}"
             if f.name in loan_columns
             else f.name
             for f in WIDE_SCHEMA.fields
         ]
     )
-    unseen = winners.join(_wide_accounts(wide), "account_id", "left_anti").select(
-        "account_id", "w.loan_amount", "w.loan_duration", "w.loan_status"
-    )
-    null_account = loans.filter(F.col("account_id").isNull())
-    return updated.unionByName(stub_rows(unseen)).unionByName(stub_rows(null_account))
+    unseen = totals.join(_wide_accounts(wide), "account_id", "left_anti").select("account_id", "latest.*")
+    return updated.unionByName(stub_rows(unseen))
+
+
+def upsert_loans(wide: DataFrame, feed: DataFrame) -> DataFrame:
+    """The whole new wide table after applying the feed's loans."""
+    return upsert_loan_totals(wide, loan_totals(feed))
 
 
 # -- summary triggers -----------------------------------------------------------
@@ -195,12 +207,10 @@ HALVED_AVERAGE = (
 )
 
 
-def propagate_new_loans(
-    wide: DataFrame, summary: DataFrame, feed: DataFrame
+def propagate_loan_totals(
+    wide: DataFrame, summary: DataFrame, totals: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of loans to the wide table and, update by update, to the
-    summary.  Returns (new wide table, new summary)."""
-    loans = _loan_figures(distinct_by_seq(feed))
+    """(new wide table, new summary) after loans that come to `loan_totals`."""
     per_account = (
         wide.filter(F.col("account_id").isNotNull())
         .groupBy("account_id")
@@ -209,19 +219,9 @@ def propagate_new_loans(
             F.coalesce(F.max(F.col("transaction_total") > 0), F.lit(False)).alias("any_txn_positive"),
         )
     )
-    lends = F.coalesce(F.col("loan_amount") > 0, F.lit(False))
-    cascades = (
-        loans.filter(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(
-            F.count(F.lit(1)).alias("loans"),
-            F.count_if(lends).alias("lending"),
-            F.min_by(lends.cast("int"), "seq").alias("first_lends"),
-        )
-        .join(per_account, "account_id", "left")
-    )
+    cascades = totals.drop("latest").join(per_account, "account_id", "left")
     # The first loan of an unseen account adds its only wide row and changes no summary row.
-    changes = cascades.selectExpr(
+    changes = cascades.filter(F.col("account_id").isNotNull()).selectExpr(
         "account_id",
         "coalesce(loans * wide_rows, loans - 1) AS halvings",
         "IF(wide_rows IS NULL, lending > first_lends, lending > 0) AS lends",
@@ -245,17 +245,15 @@ def propagate_new_loans(
         f"IF(lending > 0, '{HAS_LOAN}', '{NO_LOAN}') AS loan_presence",
         f"'{INACTIVE}' AS account_status",
     )
-    null_rows = loans.filter(F.col("account_id").isNull()).select(
-        F.col("account_id"),
-        F.lit(None).cast("date").alias("account_creation_date"),
-        F.lit(None).cast("string").alias("account_frequency"),
-        F.lit(0).cast("decimal(38,0)").alias("total_transactions"),
-        F.lit(0).cast("decimal(36,4)").alias("avg_order_amount"),
-        F.when(F.col("loan_amount") > 0, F.lit(HAS_LOAN)).otherwise(F.lit(NO_LOAN)).alias("loan_presence"),
-        F.lit(INACTIVE).alias("account_status"),
-    )
-    new_summary = changed.unionByName(stubs).unionByName(null_rows)
-    return upsert_loans(wide, feed), new_summary
+    return upsert_loan_totals(wide, totals), changed.unionByName(stubs)
+
+
+def propagate_new_loans(
+    wide: DataFrame, summary: DataFrame, feed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of loans to the wide table and, update by update, to the
+    summary.  Returns (new wide table, new summary)."""
+    return propagate_loan_totals(wide, summary, loan_totals(feed))
 
 
 def _touched_keys(feed: DataFrame) -> DataFrame:

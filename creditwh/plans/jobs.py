@@ -31,9 +31,10 @@ from creditwh.plans import build
 from creditwh.plans.layers import cleansed, loaded, wide_table_inputs
 from creditwh.plans.load import load_operational_layer as load_layer
 from creditwh.sources.delimited import load_csv_by_position, write_csv
-from creditwh.sources.extracts import extract_path, read_as_stored, read_extract, read_extracts
+from creditwh.sources.extracts import RAW_SCHEMAS, extract_path, read_as_stored, read_extract, read_extracts
 from creditwh.schemas import CHANGE_SCHEMA, EXTRACTS, LOAN_FEED_SCHEMA, SUMMARY_TABLE
 from creditwh.sources.warehouse import Warehouse, checkpoint_root
+from creditwh.streaming import accounts
 from creditwh.streaming import jobs as streaming
 
 
@@ -442,8 +443,18 @@ def stream_new_loans(spark: SparkSession, folder: str) -> DataFrame:
     wide = _wide(spark, folder)
     root = _stream_root(spark, "new-loans")
     feed = streaming.read_feed_stream(spark, extract_path(folder, "loan_feed"), LOAN_FEED_SCHEMA)
-    streaming.stream_new_loans(feed, wide, marts.account_activity_summary(wide), root).awaitTermination()
-    return streaming.current_table(spark, root, SUMMARY_TABLE)
+    accounts.stream_new_loans(feed, wide, marts.account_activity_summary(wide), root).awaitTermination()
+    return accounts.current_accounts(spark, root, SUMMARY_TABLE)
+
+
+def stream_new_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the postings as a stream, starting from a warehouse without any; return the summary."""
+    tables = loaded(read_extracts(spark, folder, [name for name in EXTRACTS if name != "postings"]))
+    root = _stream_root(spark, "new-postings")
+    arrivals = streaming.read_feed_stream(spark, extract_path(folder, "postings"), RAW_SCHEMAS["postings"])
+    accounts.store_new_postings(arrivals, tables["accounts"], root).awaitTermination()
+    accounts.stream_new_postings(tables, root).awaitTermination()
+    return accounts.current_accounts(spark, root, SUMMARY_TABLE)
 
 
 def stream_wide_changes(spark: SparkSession, folder: str) -> DataFrame:

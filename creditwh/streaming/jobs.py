@@ -1,12 +1,9 @@
-"""Structured Streaming jobs that keep the warehouse current.
+"""The stream of wide-table changes, and the reading of feeds as streams.
 
-* :func:`stream_new_loans` reads the loan feed as a stream and, per
-  micro-batch, applies the trigger cascade of
-  :func:`creditwh.operators.maintenance.propagate_new_loans` to the wide
-  table and the activity summary, writing both.
-* :func:`stream_wide_changes` reads the wide-table change log as a stream and
-  applies :func:`creditwh.operators.maintenance.apply_change_log` to the
-  summary.
+:func:`stream_wide_changes` reads the wide-table change log as a stream and applies
+:func:`creditwh.operators.maintenance.apply_change_log` to the summary.  Streams of
+loans and postings, whose order does not matter, are in
+:mod:`creditwh.streaming.accounts`.
 
 Progress lives in the query's checkpoint; table state is versioned per batch
 (:mod:`creditwh.streaming.state`), so a stop and restart at any point, or a
@@ -24,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditwh.operators.maintenance import apply_change_log, propagate_new_loans
-from creditwh.schemas import SUMMARY_TABLE, WIDE_TABLE
+from creditwh.operators.maintenance import apply_change_log
+from creditwh.schemas import SUMMARY_TABLE
 from creditwh.streaming.state import INITIAL_BATCH, MESSAGES, VersionedState
 
 
@@ -49,7 +46,7 @@ def _apply_batch(
     advance: Callable[[dict[str, DataFrame], DataFrame], dict[str, DataFrame]],
 ) -> None:
     """Apply a batch's new messages to the tables of the commit before it."""
-    previous, applied = state.latest(before=batch_id), state.messages(before=batch_id)
+    previous, applied = state.latest(before=batch_id), state.history(MESSAGES, before=batch_id)
     messages = batch.dropDuplicates(["seq"])
     if applied is not None:
         messages = messages.join(applied.select("seq"), "seq", "left_anti").select(*batch.columns)
@@ -72,32 +69,6 @@ def _run(stream: DataFrame, checkpoint: str, handle, available_now: bool) -> Str
     return writer.start()
 
 
-def stream_new_loans(
-    feed: DataFrame,
-    wide: DataFrame,
-    summary: DataFrame,
-    state_root: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Keep the wide table and summary current from the loan feed stream.
-
-    ``wide`` and ``summary`` are the starting state, used only when
-    ``state_root`` holds no commit yet.
-    """
-    spark = feed.sparkSession
-    state = VersionedState(spark, state_root)
-    _seed(state, {WIDE_TABLE: wide, SUMMARY_TABLE: summary})
-
-    def advance(tables: dict[str, DataFrame], loans: DataFrame) -> dict[str, DataFrame]:
-        new_wide, new_summary = propagate_new_loans(tables[WIDE_TABLE], tables[SUMMARY_TABLE], loans)
-        return {WIDE_TABLE: new_wide, SUMMARY_TABLE: new_summary}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(state, batch, batch_id, advance)
-
-    return _run(feed, f"{state.root}/_checkpoint", handle, available_now)
-
-
 def stream_wide_changes(
     changes: DataFrame, summary: DataFrame, state_root: str, available_now: bool = True
 ) -> StreamingQuery:

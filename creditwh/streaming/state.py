@@ -13,7 +13,9 @@ copy is known by its ``seq`` and a late message can be put in its place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 COMMIT_SCHEMA = "batch_id bigint, max_seq bigint, tables map<string,string>"
 INITIAL_BATCH = -1
 MESSAGES = "_messages"
+MERGED = "_merged"
 
 
 @dataclass(frozen=True)
@@ -59,23 +62,41 @@ class VersionedState:
         r = row[0]
         return Commit(r["batch_id"], r["max_seq"], dict(r["tables"]))
 
-    def messages(self, before: int) -> DataFrame | None:
-        """All messages that batches earlier than ``before`` applied."""
-        rows = self._commits().filter(F.col("batch_id") < before).select("batch_id", f"tables.{MESSAGES}").collect()
-        folders = {row["batch_id"]: row[MESSAGES] for row in rows if row[MESSAGES]}  # one attempt per batch
+    def history(self, table: str, before: int | None = None) -> DataFrame | None:
+        """The rows that all batches (earlier than ``before``) wrote to ``table``, from the
+        latest one on that wrote it whole."""
+        commits = self._commits().filter(F.lit(before is None) | (F.col("batch_id") < (before or 0)))
+        folders: dict[int, str] = {}
+        for row in sorted(commits.collect(), key=lambda r: r["batch_id"]):
+            if MERGED in row["tables"]:
+                folders = {}
+            if table in row["tables"]:
+                folders[row["batch_id"]] = row["tables"][table]  # one attempt per batch
         return self.spark.read.parquet(*folders.values()) if folders else None
 
     def read(self, commit: Commit, table: str) -> DataFrame:
         return self.spark.read.parquet(commit.tables[table])
 
-    def commit(self, batch_id: int, frames: dict[str, DataFrame], max_seq: int | None) -> Commit:
-        """Write every table of the batch, then record the commit."""
+    def commit(
+        self,
+        batch_id: int,
+        frames: dict[str, DataFrame],
+        max_seq: int | None,
+        merged: bool = False,
+        partitioned: Mapping[str, str] = MappingProxyType({}),
+    ) -> Commit:
+        """Write every table of the batch, then record the commit.  ``merged`` says that the
+        tables are whole; ``partitioned`` names a column to write a table by."""
         attempt = uuid.uuid4().hex[:12]
         paths = {}
         for name, df in frames.items():
             path = f"{self.root}/batch={batch_id}/attempt={attempt}/{name}"
-            df.write.mode("errorifexists").parquet(path)
+            by = partitioned.get(name)
+            writer = df.repartition(by).write.partitionBy(by) if by else df.write
+            writer.mode("errorifexists").parquet(path)
             paths[name] = path
+        if merged:
+            paths[MERGED] = ""
         row = self.spark.createDataFrame([(batch_id, max_seq, paths)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commit_log)
         return Commit(batch_id, max_seq, paths)

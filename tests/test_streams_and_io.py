@@ -8,14 +8,18 @@ import tempfile
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from creditwh.operators import analytics, graph, insight, maintenance, marts
 from creditwh.plans.layers import cleansed, loaded
 from creditwh.schemas import CHANGE_SCHEMA, LOAN_FEED_SCHEMA, SUMMARY_TABLE, WIDE_TABLE
 from creditwh.sources.delimited import load_csv_by_position, write_csv
-from creditwh.sources.extracts import read_extract, read_extracts
+from creditwh.sources.extracts import RAW_SCHEMAS, read_extract, read_extracts
+from creditwh.streaming import accounts
 from creditwh.streaming import jobs as streaming
+from creditwh.streaming.state import VersionedState
 
 
 def _sorted(df):
@@ -68,9 +72,9 @@ def test_loan_stream_equals_batch(spark, data_dir):
     root = tempfile.mkdtemp(prefix="loans-state-")
     _split_into_files(feed, source, _seq_cuts(feed, 4))
     stream = streaming.read_feed_stream(spark, source, LOAN_FEED_SCHEMA)
-    streaming.stream_new_loans(stream, wide, summary, root).awaitTermination()
-    assert _sorted(streaming.current_table(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
-    assert _sorted(streaming.current_table(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
+    accounts.stream_new_loans(stream, wide, summary, root).awaitTermination()
+    assert _sorted(accounts.current_accounts(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
+    assert _sorted(accounts.current_accounts(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
 
 
 def test_loans_out_of_order_in_a_folder_of_parts(spark, mini_bank):
@@ -86,9 +90,56 @@ def test_loans_out_of_order_in_a_folder_of_parts(spark, mini_bank):
     for part in ([5, 2], [1, 4], [3, 5]):
         feed.filter(F.col("seq").isin(part)).coalesce(1).write.mode("append").parquet(folder)
         stream = streaming.read_feed_stream(spark, folder, LOAN_FEED_SCHEMA)
-        streaming.stream_new_loans(stream, wide, summary, root).awaitTermination()  # restarts each time
-    assert _sorted(streaming.current_table(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
-    assert _sorted(streaming.current_table(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
+        accounts.stream_new_loans(stream, wide, summary, root).awaitTermination()  # restarts each time
+    assert _sorted(accounts.current_accounts(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
+    assert _sorted(accounts.current_accounts(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
+
+
+def _arrive(spark, postings, source, tables, root):
+    """New postings arrive in `source`, and a restarted stream takes them up."""
+    postings.coalesce(1).write.mode("append").parquet(source)
+    arrivals = streaming.read_feed_stream(spark, source, RAW_SCHEMAS["postings"])
+    accounts.store_new_postings(arrivals, tables["accounts"], root).awaitTermination()
+    accounts.stream_new_postings(tables, root).awaitTermination()
+
+
+def test_posting_stream_equals_full_build(spark, data_dir, monkeypatch):
+    """Postings in any order, with repeated deliveries and restarts, and tables merged on the way."""
+    monkeypatch.setattr(accounts, "MERGED_AFTER", 2)
+    folder = f"{data_dir}/sf0.001"
+    raw = read_extracts(spark, folder)
+    tables = loaded({name: df for name, df in raw.items() if name != "postings"})
+    source, root = tempfile.mkdtemp(prefix="postings-src-") + "/in", tempfile.mkdtemp(prefix="postings-state-")
+    third = F.pmod(F.hash("trans_id"), F.lit(3))
+    for part in ([2], [0, 2], [1]):  # the second delivery repeats the first
+        _arrive(spark, raw["postings"].filter(third.isin(part)), source, tables, root)
+    whole = loaded(raw)
+    wide = analytics.financial_analytics(whole)
+    assert _sorted(accounts.stored_postings(spark, root)) == _sorted(whole["postings"])
+    assert _sorted(accounts.current_accounts(spark, root, WIDE_TABLE)) == _sorted(wide)
+    assert _sorted(accounts.current_accounts(spark, root, SUMMARY_TABLE)) == _sorted(marts.account_activity_summary(wide))
+
+
+def test_streams_write_touched_accounts_only(spark, mini_bank):
+    tables = loaded({name: df for name, df in mini_bank.items() if name != "postings"})
+    source, root = tempfile.mkdtemp(prefix="postings-src-") + "/in", tempfile.mkdtemp(prefix="postings-state-")
+    _arrive(spark, mini_bank["postings"].filter("account_id = 1"), source, tables, root)
+    _arrive(spark, mini_bank["postings"].filter("account_id = 2"), source, tables, root)
+    written = VersionedState(spark, root).history(SUMMARY_TABLE)
+    assert sorted((r.batch, r.account_id) for r in written.collect()) == [(-1, 1), (-1, 2), (-1, 3), (0, 1), (1, 2)]
+
+
+def test_posting_on_unknown_account_stops_the_stream(spark, mini_bank):
+    """The stream goes on with that posting once its account is loaded."""
+    tables = dict(loaded({name: df for name, df in mini_bank.items() if name != "postings"}))
+    known = tables["accounts"]
+    source, root = tempfile.mkdtemp(prefix="postings-src-") + "/in", tempfile.mkdtemp(prefix="postings-state-")
+    tables["accounts"] = known.filter("account_id <> 2")
+    with pytest.raises(StreamingQueryException, match="unknown account 2"):
+        _arrive(spark, mini_bank["postings"], source, tables, root)
+    tables["accounts"] = known
+    _arrive(spark, mini_bank["postings"].limit(0), source, tables, root)
+    assert accounts.stored_postings(spark, root).count() == 4
 
 
 def test_loan_batches_compose(spark, data_dir):
