@@ -23,6 +23,7 @@ from creditwh.functions.conform import CODE_LIMIT, whole_units
 from creditwh.functions.labels import NO_TRANSACTIONS, loan_status_label
 from creditwh.operators.marts import account_activity_summary
 from creditwh.operators.summary_fold import change_events, fold_summary
+from creditwh.operators.summary_stretches import fold_summary_in_stretches
 from creditwh.schemas import (
     ACTIVE,
     HAS_LOAN,
@@ -178,13 +179,13 @@ def summary_on_insert_keyed(summary: DataFrame, changes: DataFrame) -> DataFrame
 def summary_on_update(summary: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply each update to every summary row of ``new.account_id``, in order."""
     keyed, _ = _keyed_events(_ops(changes, "U"))
-    return fold_summary(summary, keyed)
+    return fold_summary_in_stretches(summary, keyed)
 
 
 def summary_on_delete(summary: DataFrame, changes: DataFrame) -> DataFrame:
     """Subtract each delete from every summary row of ``old.account_id``."""
     keyed, _ = _keyed_events(_ops(changes, "D"))
-    return fold_summary(summary, keyed)
+    return fold_summary_in_stretches(summary, keyed)
 
 
 def apply_change_log(summary: DataFrame, changes: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def apply_change_log(summary: DataFrame, changes: DataFrame) -> DataFrame:
     null_rows = inserted_summary_rows(
         ordered.filter((F.col("op") == "I") & F.col("new.account_id").isNull())
     )
-    return fold_summary(summary, keyed, passthrough=null_rows)
+    return fold_summary_in_stretches(summary, keyed).unionByName(null_rows)
 
 
 # -- the loan cascade -------------------------------------------------------------

@@ -53,13 +53,13 @@ SUMMARY_DDL = (
 
 
 # -- exact step arithmetic ----------------------------------------------------
-def _int(v) -> int | None:
+def whole(v) -> int | None:
     if v is None or (isinstance(v, float) and v != v) or v is pd.NA:
         return None
     return int(v)
 
 
-def _units(v) -> int | None:
+def units(v) -> int | None:
     if v is None or (isinstance(v, float) and v != v) or v is pd.NA:
         return None
     return int(WIDE.scaleb(Decimal(v), 4))
@@ -72,11 +72,11 @@ def half_away(twice: int) -> int:
     return (twice + 1) // 2 if twice > 0 else (twice - 1) // 2
 
 
-def _positive(v: int | None) -> bool:
+def positive(v: int | None) -> bool:
     return v is not None and v > 0
 
 
-def _difference(new: int | None, old: int | None) -> int | None:
+def difference(new: int | None, old: int | None) -> int | None:
     return None if new is None or old is None else new - old
 
 
@@ -129,16 +129,16 @@ class AccountFold:
         self.averages, self.average_shift = halved, 0
 
     def _label(self, loan: int | None, total: int | None) -> None:
-        if _positive(loan):
+        if positive(loan):
             self.lent = self.time
-        if _positive(total):
+        if positive(total):
             self.active = self.time
 
     def existing(self, ev) -> None:
-        self._append(ev.row_date, ev.row_freq, _int(ev.total), _units(ev.avg), ev.presence, ev.status)
+        self._append(ev.row_date, ev.row_freq, whole(ev.total), units(ev.avg), ev.presence, ev.status)
 
     def insert(self, ev) -> None:
-        txn, ord_, loan = _int(ev.new_txn), _int(ev.new_ord), _int(ev.new_loan)
+        txn, ord_, loan = whole(ev.new_txn), whole(ev.new_ord), whole(ev.new_loan)
         if self.keyed_inserts and self.rows:
             self._add_to_totals(txn)
             self._halve_averages(ord_)
@@ -149,17 +149,17 @@ class AccountFold:
             ev.new_freq,
             txn,
             None if ord_ is None else ord_ * SCALE,
-            HAS_LOAN if _positive(loan) else NO_LOAN,
-            ACTIVE if _positive(txn) else INACTIVE,
+            HAS_LOAN if positive(loan) else NO_LOAN,
+            ACTIVE if positive(txn) else INACTIVE,
         )
 
     def update(self, ev) -> None:
-        self._add_to_totals(_difference(_int(ev.new_txn), _int(ev.old_txn)))
-        self._halve_averages(_difference(_int(ev.new_ord), _int(ev.old_ord)))
-        self._label(_int(ev.new_loan), _int(ev.new_txn))
+        self._add_to_totals(difference(whole(ev.new_txn), whole(ev.old_txn)))
+        self._halve_averages(difference(whole(ev.new_ord), whole(ev.old_ord)))
+        self._label(whole(ev.new_loan), whole(ev.new_txn))
 
     def delete(self, ev) -> None:
-        old_txn, old_ord = _int(ev.old_txn), _int(ev.old_ord)
+        old_txn, old_ord = whole(ev.old_txn), whole(ev.old_ord)
         self._add_to_totals(None if old_txn is None else -old_txn)
         if -self.shift in self.totals:
             self.zeroed[self.era, -self.shift] = self.time

@@ -10,16 +10,17 @@ from types import SimpleNamespace
 import pytest
 
 from creditwh.operators import cleanse, insight, maintenance
-from creditwh.operators.summary_fold import SCALE, AccountFold, half_away
+from creditwh.operators.summary_fold import EVENT_COLUMNS, SCALE, SUMMARY_DDL, AccountFold, half_away
+from creditwh.operators.summary_stretches import Changes, fold_summary_in_stretches
 from creditwh.plans import build, jobs
 from creditwh.plans.layers import loaded
 from creditwh.sources.extracts import read_extract
 from creditwh.sources.warehouse import Warehouse
 
 
-def walk(changes, keyed):
+def walk(changes, keyed, rows=()):
     """Every change applied to every row in turn."""
-    rows = []
+    rows = [list(row) for row in rows]
     for c in changes:
         if c.kind == "I" and not (keyed and rows):
             lent = "Has Loan" if (c.new_loan or 0) > 0 else "No Loan"
@@ -60,6 +61,54 @@ def test_changes_act_on_every_earlier_row(keyed):
         assert found == walk(changes, keyed)
 
 
+def plain(row):
+    return [str(int(v)) if isinstance(v, (int, Decimal)) else str(v) for v in row]
+
+
+def made_up_change(rng, spread, kinds="UUD"):
+    figures = {
+        name: None if rng.random() < 0.0005 else rng.randint(-spread, spread)
+        for name in ("new_txn", "old_txn", "new_ord", "old_ord", "new_loan")
+    }
+    return SimpleNamespace(kind=rng.choice(kinds), new_date=None, new_freq=None, **figures)
+
+
+def test_functions_of_stretches_combine():
+    """Rows put through combined stretches of all lengths end as in a walk over every change."""
+    rng = random.Random(8)
+    for _ in range(60):
+        spread = rng.choice([1, 3, 10**12])
+        first = (rng.randint(-3, 3), rng.randint(-9, 9) * 10 ** rng.randint(0, 35), "No Loan", "Inactive")
+        log = [made_up_change(rng, spread) for _ in range(rng.choice([3, 60, 600]))]
+        cuts = sorted(rng.randint(0, len(log)) for _ in range(4))
+        whole = Changes()
+        for start, end in zip([0, *cuts], [*cuts, len(log)]):
+            part = Changes()
+            for change in log[start:end]:
+                part.apply(change)
+            whole = whole.then(Changes.load(part.dump()))
+        assert [whole.of(*first)] == walk(log, False, [list(first)])
+
+
+def test_stretches_equal_one_walk_of_the_log(spark):
+    """A busy account cut into many stretches, and accounts with a few changes."""
+    rng = random.Random(9)
+    summary, events, expected = [], [], []
+    for account, length in ((1, 700), (2, 5), (3, 1), (4, 0)):
+        rows = [[rng.randint(-2, 2), rng.randint(0, 10**9), "No Loan", "Active"] for _ in range(2)]
+        summary += [(account, None, None, Decimal(r[0]), Decimal(r[1]).scaleb(-4), *r[2:]) for r in rows]
+        log = [made_up_change(rng, 3, "IUUD") for _ in range(length)]
+        for change in log:
+            values = {k: None if v is None else Decimal(v) for k, v in vars(change).items() if k[:4] in ("new_", "old_") and k[4:] not in ("date", "freq")}
+            events.append({"account_id": account, "seq": len(events) * 3 - 500, "kind": change.kind} | values)
+        expected += [(account, *row) for row in walk(log, False, rows)]
+    schema = spark.createDataFrame([], EVENT_COLUMNS).schema
+    rng.shuffle(events)
+    found = fold_summary_in_stretches(spark.createDataFrame(summary, SUMMARY_DDL), spark.createDataFrame(events, schema), bits=5)
+    got = [(r[0], r[3], None if r[4] is None else r[4] * SCALE, *r[5:]) for r in found.collect()]
+    assert sorted(map(plain, got)) == sorted(map(plain, expected))
+
+
 def test_large_averages_keep_all_digits():
     fold = AccountFold(False)
     average = Decimal("12345678901234567890123456789012.3457")
