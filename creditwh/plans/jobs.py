@@ -19,13 +19,16 @@ from creditwh.operators import (
     analytics,
     cleanse,
     conform,
+    distributions,
     graph,
     insight,
     integrity,
     maintenance,
     marts,
     prune,
+    repayment,
     risk,
+    standing_orders,
 )
 from creditwh.plans import build
 from creditwh.plans.layers import cleansed, loaded, wide_table_inputs
@@ -392,6 +395,26 @@ def missed_loan_payments(spark: SparkSession, folder: str) -> DataFrame:
     return insight.missed_loan_payments(t["loans"], t["postings"])
 
 
+def missed_payments_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    missed = insight.missed_loan_payments(t["loans"], t["postings"])
+    return repayment.missed_payments_by_demographics(missed, t["dispositions"], t["persons"], t["districts"])
+
+
+def account_behaviour_before_loan(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return repayment.account_behaviour_before_loan(t["loans"], t["postings"])
+
+
+def match_standing_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return standing_orders.match_standing_orders(t["payment_orders"], t["postings"])
+
+
+def profile_distributions(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.profile_distributions({name: read_as_stored(spark, folder, name) for name in EXTRACTS})
+
+
 def repayment_by_owner_card_type(spark: SparkSession, folder: str) -> DataFrame:
     t = _loaded(spark, folder)
     return insight.repayment_by_owner_card_type(t["loans"], t["dispositions"], t["cards"])
