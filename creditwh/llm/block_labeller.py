@@ -1,12 +1,14 @@
 """A bidirectional LSTM in numpy that labels each block of a page as main text.
 
-A block is read as the mean vector of the names on its path, the mean vector of
-its hashed words, its length and the share of it that is linked.  One LSTM reads
+A block is read as the sum of the vectors of the names on its path, the mean vector
+of its hashed words, its length and the share of it that is linked.  One LSTM reads
 the blocks of a page from the top, one from the bottom, so a block is judged by
 the whole page around it.
 
 The model learns from made-up page layouts: containers that usually hold main
-text or something else, in many nestings, filled with words of real pages.
+text or something else, filled with words of real pages, between up to 30 elements
+that say nothing, plain or with common or random names.  A name counts once on a
+path and adds its own vector, so such elements take no weight from the others.
 """
 
 from __future__ import annotations
@@ -34,7 +36,10 @@ OTHER_PARTS = """nav header footer aside div.ad div.ads div.advert div.advertise
     form.login div.login div.popup div.modal div.widget div.breadcrumb ul.breadcrumb div.pagination
     div.copyright div.legal div.tags ul.menu div.disqus div.respond div.toolbar ol.commentlist
     div.privacy div.gdpr div.teaser div.recommended div.outbrain aside.sidebar div.reviews""".split()
-_OUTER_PARTS = "div div.wrapper div.container div.page div.row div.col section div.site".split()
+#: Names of elements that hold anything.
+_ANY_PARTS = """div div div.wrapper div.container div.page div.row div.col section div.site div.inner div.outer
+    div.grid div.layout div.block div.root div.app div.box span table.layout div.column div.region""".split()
+_DEEPEST = 30
 _OTHER_PHRASES = """accept all cookies|copyright © all rights reserved|subscribe to our newsletter|log in|
     sign up|share this|read more|privacy policy|home|contact|search|leave a reply|advertisement""".split("|")
 
@@ -57,6 +62,15 @@ class _Layouts:
         few = self.words if self.rng.random() < 0.9 else self.rng.choices(self.words, k=2)
         return " ".join(self.rng.choices(few, k=self.rng.randint(1, most)))
 
+    def wrapped(self, inside: str) -> str:
+        """`inside` within elements that say nothing about it: often none, at times many."""
+        depth = self.pick([0] * 6 + [1, 2, self.rng.randint(0, _DEEPEST)])
+        odd = "".join(filter(str.isalpha, self.pick(self.words))).lower() or "x"
+        kinds = self.rng.choices([*_ANY_PARTS, f"div.{odd}"], k=3)
+        for _ in range(depth):
+            inside = _element(self.pick(kinds), inside)
+        return inside
+
     def main_blocks(self) -> str:
         def leaf(tag: str, most: int) -> str:
             return _element(tag, self.MARK + self.text(most))
@@ -86,18 +100,14 @@ class _Layouts:
         if self.rng.random() < 0.2:
             leaves = self.text(12)
         leaves = _element("ul", leaves) if self.rng.random() < 0.2 else leaves
-        return _element(self.pick(OTHER_PARTS), leaves)
+        return self.wrapped(_element(self.pick(OTHER_PARTS), self.wrapped(leaves)))
 
     def page(self) -> tuple[list[Block], np.ndarray]:
-        main = self.main_blocks()
+        main = self.wrapped(self.main_blocks())
         if self.rng.random() < 0.85:
-            main = _element(self.pick(MAIN_PARTS), main)
+            main = self.wrapped(_element(self.pick(MAIN_PARTS), main))
         before, after = ("".join(self.other_part() for _ in range(self.rng.randrange(0, 4))) for _ in "ab")
-        if self.rng.random() < 0.4:
-            main = _element(self.pick(_OUTER_PARTS), main)
-        body = before + main + after
-        if self.rng.random() < 0.3:
-            body = _element(self.pick(_OUTER_PARTS), body)
+        body = self.wrapped(before + main + after)
         if self.rng.random() < 0.9:
             body = f"<html><body>{body}</body></html>"
         blocks = page_blocks(body)
@@ -129,7 +139,7 @@ class BlockLabeller:
             return (rng.standard_normal(shape) * scale).astype(np.float32)
 
         self.seed = seed
-        self.weights = {"names": some(NAMES, _NAME_SIZE, scale=0.3), "words": some(WORDS, _WORD_SIZE, scale=0.1)}
+        self.weights = {"names": some(NAMES, _NAME_SIZE, scale=0.05), "words": some(WORDS, _WORD_SIZE, scale=0.1)}
         for way in ("down", "up"):
             self.weights[way] = some(size + _STATE + 1, 4 * _STATE, scale=0.2)
             self.weights[way][-1, _STATE : 2 * _STATE] = 1  # remember at first
@@ -149,7 +159,7 @@ class BlockLabeller:
             counts = np.bincount(owner, minlength=len(numbers))[:, None]
             starts = np.cumsum(counts[:, 0]) - counts[:, 0]
             sums = np.add.reduceat(self.weights[kind][members], starts, axis=0)
-            parts.append(sums / counts)
+            parts.append(sums if kind == "names" else sums / counts)
         return np.concatenate([*parts, numbers], axis=1, dtype=np.float32)
 
     def _states(self, way: str, x: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, list]:
@@ -234,7 +244,7 @@ class BlockLabeller:
         flat, start = to_x[at], 0
         for kind, (members, owner) in run["bags"].items():
             part = flat[:, start : start + self.weights[kind].shape[1]]
-            share = part / np.bincount(owner, minlength=len(part))[:, None]
+            share = part if kind == "names" else part / np.bincount(owner, minlength=len(part))[:, None]
             found[kind] = np.zeros_like(self.weights[kind])
             np.add.at(found[kind], members, share[owner])
             start += part.shape[1]

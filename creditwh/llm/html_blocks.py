@@ -38,8 +38,6 @@ _CLOSED_BY = {
     for row in ("p", "li", "dt dd", "tr td th", "td th", "option")
     for tag in row.split()
 }
-#: Elements of a path that are looked at, from the outside and from the inside.
-_OUTER, _INNER = 12, 12
 
 
 class Block(NamedTuple):
@@ -56,13 +54,14 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
 def page_blocks(page: str | None) -> list[Block]:
     """The blocks of a page in order: text with character references decoded and
     white space as single spaces, the names on its path (tags, and the words of
-    classes, ids and roles), and the share of its characters that is linked.
+    classes, ids and roles), each once, and the share of its characters that is linked.
 
     Broken markup is read as far as it goes; a page without any is one block.
     """
     page = page or ""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    around: dict[str, int] = {}  # names on the present path, and how often each stands there
     parts: list[str] = []
     links, linked, position = 0, 0, 0
     hidden_from: int | None = None  # where the outermost hidden element stands in the stack
@@ -71,9 +70,7 @@ def page_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            shown = stack if len(stack) <= _OUTER + _INNER else stack[:_OUTER] + stack[-_INNER:]
-            names = tuple(name for _, element in shown for name in element)
-            blocks.append(Block(text, names, min(1.0, linked / len(text))))
+            blocks.append(Block(text, tuple(around), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -81,7 +78,12 @@ def page_blocks(page: str | None) -> list[Block]:
         nonlocal links, hidden_from
         if hidden_from is not None and at <= hidden_from:
             hidden_from = None
-        links -= sum(tag == "a" for tag, _ in stack[at:])
+        for tag, names in stack[at:]:
+            links -= tag == "a"
+            for name in names:
+                around[name] -= 1
+                if not around[name]:
+                    del around[name]
         del stack[at:]
 
     def add(text: str) -> None:
@@ -128,6 +130,8 @@ def page_blocks(page: str | None) -> list[Block]:
                 elif stack[i][0] not in _WITHIN_TEXT:
                     break
             stack.append((tag, _names(tag, attributes)))
+            for name in stack[-1][1]:
+                around[name] = around.get(name, 0) + 1
             links += tag == "a"
             if tag in _HIDDEN:
                 hidden_from = len(stack) - 1

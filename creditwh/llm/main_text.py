@@ -23,7 +23,9 @@ def main_text(pages: DataFrame, seed: int = 1) -> Column:
     main text give an empty text.  The labeller is trained here, on layouts
     filled with words of at most `SAMPLE` of `pages` (html).
     """
-    some = pages.select("html").filter("html IS NOT NULL").orderBy(F.xxhash64(F.lit(seed), "html")).limit(SAMPLE)
+    marked = pages.filter("html IS NOT NULL").select("html", F.xxhash64(F.lit(seed), "html").alias("mark"))
+    marks = [row["mark"] for row in marked.select("mark").distinct().orderBy("mark").limit(SAMPLE).collect()]
+    some = marked.filter(F.col("mark").isin(marks)).groupBy("mark").agg(F.min("html").alias("html")).orderBy("mark")
     words = [word for row in some.collect() for block in page_blocks(row["html"]) for word in block.text.split()]
     labeller = BlockLabeller(seed).fit(sorted(words)[:: 1 + len(words) // 20_000])
 

@@ -4,6 +4,7 @@ texts, repeated rows, clashing extra columns and empty tables."""
 from __future__ import annotations
 
 import os
+import re
 import random
 import zlib
 
@@ -260,6 +261,26 @@ def test_main_text_leaves_out_the_surroundings(spark):
     assert got == {1: "Title First part & more Second.", 2: "", 3: "", 4: "Title First part & more Second."}
 
 
+def test_main_text_survives_deep_and_long_pages(spark):
+    """Elements that say nothing change no text, however many; long pages are read whole."""
+    around = {"plain": "<div>", "container": "<div class='container'>", "mixed": "<div id=app><section class='q-x wide'>"}
+    long = " ".join(f"word{n}" for n in range(40_000))
+    body = (
+        "<nav><ul><li><a href=/>Home</a></li></ul></nav>{0}<article><h1>Title</h1>{0}<p>First part.</p>{1}<p>Second part.</p>"
+        "</article>{1}<footer>Made up 2020</footer>"
+    )
+    rows = [("none", "<body>" + body.format("", "") + "</body>"), ("long", f"<article><p>{long}</p><p>end</p></article>")]
+    for name, start in around.items():
+        end = "".join(f"</{tag}>" for tag in reversed(re.findall(r"<(\w+)", start)))
+        rows += [(f"{name} {n}", "<body>" + start * n + body.format(start * 2, end * 2) + end * n + "</body>") for n in (8, 20, 200)]
+    pages = spark.createDataFrame(rows, "page_id string, html string")
+    got = {r.page_id: r.text for r in pages.select("page_id", main_text(pages).alias("text")).collect()}
+    assert got.pop("long") == long + " end"
+    assert set(got.values()) == {"Title First part. Second part."}
+    nothing = pages.limit(0)
+    assert nothing.select(main_text(nothing)).count() == 0
+
+
 def test_labeller_learns_its_gradient():
     labeller = BlockLabeller()
     blocks = page_blocks("<nav><a>a</a></nav><article><p>b c</p><p>d</p></article>")
