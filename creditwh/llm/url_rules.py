@@ -3,7 +3,11 @@
 URLs that a given rule decides are examples.  FP-growth mines the combinations of
 URL tokens that go with a verdict; rules with enough support and confidence are
 kept under their rarest token, and a URL meets only the rules whose token it
-has.  Many URLs share one set of telling tokens, so each set is matched once.
+has.  Many URLs share one set of frequent tokens, so each set is matched once.
+
+Every token with enough support takes part.  Tokens that always stand together in the
+examples have the same rules, alone or with each other, so they become one item; a token
+that stands in every example tells nothing.  This keeps the combinations few.
 """
 
 from __future__ import annotations
@@ -16,8 +20,6 @@ from pyspark.sql import functions as F
 
 from creditwh.sources.warehouse import stored
 
-#: Tokens that rules are mined from: those that tell the verdicts apart best.
-TOKENS = 16
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -51,6 +53,22 @@ def _given(rules: Sequence[tuple[str, str, str]]) -> Column:
     return found
 
 
+def _items(examples: DataFrame, least: float, kinds: int) -> dict[str, str]:
+    """The item of each token with at least `least` of the examples' URLs.
+
+    `examples` holds each of the `kinds` distinct sets of tokens once, with its URLs.  The
+    number of results is bounded by the support and the length of a URL, not by the data."""
+    places = (
+        examples.withColumn("place", F.xxhash64("tokens"))
+        .select(F.explode("tokens").alias("token"), "place", "urls")
+        .groupBy("token")
+        .agg(F.sum("urls").alias("urls"), F.count(F.lit(1)).alias("kinds"), F.expr("bit_xor(place)").alias("places"))
+        .filter((F.col("urls") >= least) & (F.col("kinds") < kinds))
+    )
+    same = Window.partitionBy("urls", "kinds", "places")
+    return {row["token"]: row["item"] for row in places.select("token", F.min("token").over(same).alias("item")).collect()}
+
+
 def _learned(examples: DataFrame, support: float, confidence: float) -> DataFrame:
     """(key, tokens, verdict, confidence, support) of the mined rules."""
     mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(
@@ -93,23 +111,15 @@ def judge_urls(
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.withColumn("given", _given(rules)).select("page_id", "host", "path", "given.rule", "given.verdict")
     tokens = judged.withColumn("tokens", url_tokens(F.col("host"), F.col("path")))
-    blocked = F.col("verdict") != default
-    counts = (
-        tokens.filter("verdict IS NOT NULL")
-        .select(F.explode("tokens").alias("token"), blocked.cast("long").alias("blocked"))
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("urls"), F.sum("blocked").alias("blocked"))
-    )
-    overall = tokens.filter("verdict IS NOT NULL").agg(F.avg(blocked.cast("double")), F.count(F.lit(1))).first()
-    share, examples = overall[0] or 0.0, overall[1]
-    telling = (
-        counts.filter(F.col("urls") >= support * examples)
-        .orderBy(F.desc(F.abs(F.col("blocked") - share * F.col("urls"))), "token")
-        .limit(TOKENS)
-    )
-    known = F.array(*[F.lit(row["token"]) for row in telling.collect()]).cast("array<string>")
-    judged = stored(tokens.withColumn("tokens", F.array_sort(F.array_intersect("tokens", known))))
-    if not examples:
+    examples = tokens.filter("verdict IS NOT NULL").groupBy("tokens").agg(F.count(F.lit(1)).alias("urls"))
+    decided, kinds = examples.agg(F.coalesce(F.sum("urls"), F.lit(0)), F.count(F.lit(1))).first()
+    items = _items(examples, support * decided, kinds)
+    known, item_of = F.array(*map(F.lit, items)).cast("array<string>"), F.lit(None).cast("map<string,string>")
+    if items:
+        item_of = F.create_map(*[F.lit(x) for pair in items.items() for x in pair])
+    frequent = F.transform(F.array_intersect("tokens", known), lambda token: F.element_at(item_of, token))
+    judged = stored(tokens.withColumn("tokens", F.array_sort(F.array_distinct(frequent))))
+    if not decided:
         return judged.withColumn("verdict", F.lit(default)).drop("tokens")
 
     mined = stored(_learned(judged.filter("verdict IS NOT NULL"), support, confidence))

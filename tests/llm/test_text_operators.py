@@ -3,9 +3,10 @@ texts, repeated rows, clashing extra columns and empty tables."""
 
 from __future__ import annotations
 
+import itertools
 import os
-import re
 import random
+import re
 import zlib
 
 import numpy as np
@@ -227,6 +228,52 @@ def test_url_rules_come_first_and_longest_wins(spark):
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_every_frequent_token_can_decide(spark):
+    """A word that always meant block does so among many other telling words."""
+    rng = random.Random(6)
+    telling = [f"word{n}" for n in range(60)]
+    rows = []
+    for i in range(4000):
+        blocked = rng.random() < 0.5
+        words = rng.sample(telling[:30] if blocked else telling[30:], 3)
+        rows.append((i, f"http://h{i}.{'net' if blocked else 'com'}/" + "/".join([*words, "casino"][: 3 + (blocked and i % 10 == 0)])))
+    pages = spark.createDataFrame([*rows, (-1, "http://new.org/casino/x")], "page_id long, url string")
+    judged = url_rules.judge_urls(pages, [("allow", "com", "/"), ("block", "net", "/")])
+    assert judged.filter("page_id = -1").first().verdict == "block"
+
+
+def test_learned_verdicts_equal_brute_force(spark):
+    """Every combination of a URL's words is counted in the examples that given rules decide."""
+    rng = random.Random(7)
+    words = [f"path {w}" for w in "abcdefg"]
+    examples, asked, urls = [], {}, []
+    for i in range(700):
+        some = {w for w in words if rng.random() < 0.35}
+        some |= {"path twin"} if "path a" in some else set()  # always beside another
+        path = "/".join(w[5:] for w in sorted(some, key=lambda w: rng.random()))
+        if i < 500:
+            blocked = rng.random() < (0.9 if "path b" in some else 0.4 if "path a" in some else 0.1)
+            examples.append((some, "block" if blocked else "allow"))
+            urls.append((i, f"http://{'bad' if blocked else 'good'}.x/{path}"))
+        else:
+            asked[i] = some
+            urls.append((i, f"http://new.y/{path}"))
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    found = url_rules.judge_urls(pages, [("allow", "good.x", "/"), ("block", "bad.x", "/")], support=0.05, confidence=0.7)
+    # The host names go with the verdicts, but no URL in question has them.
+    for row in found.filter("page_id >= 500").collect():
+        best = None
+        for size in range(1, len(asked[row.page_id]) + 1):
+            for combination in itertools.combinations(sorted(asked[row.page_id]), size):
+                verdicts = [verdict for some, verdict in examples if some >= set(combination)]
+                for verdict in ("allow", "block"):
+                    support = verdicts.count(verdict) / len(examples)
+                    if verdicts and support >= 0.05 and verdicts.count(verdict) / len(verdicts) >= 0.7:
+                        rule = (verdicts.count(verdict) / len(verdicts), support, verdict)
+                        best = max(best, rule) if best else rule
+        assert row.verdict == (best[2] if best else "allow")
+
+
 def test_blocks_of_broken_markup():
     page = "a &lt; b<p>x<b>y</b>&amp;<br>z<p>q<!-- <p>no --><script>'</p>'</script> r<li><a href='>'>l</a></ul>\n"
     assert [b.text for b in page_blocks(page)] == ["a < b", "xy& z", "q r", "l"]
