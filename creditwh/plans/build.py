@@ -143,9 +143,11 @@ def register_new_loans(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the feed's valid loans to the stored loans, wide table and summary, and
     return the loans.  Rejected ones go to the quarantine with their problems.
 
-    The three tables change together, after all are written, so a job that fails
-    can run again; a loan that is already stored is rejected and changes nothing.
+    The three tables change together, also when the job dies while it publishes them: the
+    next run completes that first.  A loan that is already stored is rejected and changes
+    nothing, so any run can be repeated.
     """
+    warehouse.complete_publishing()
     quarantine_feed(maintenance.feed_problems(feed, warehouse.table("loans"), warehouse.table("accounts")), warehouse)
     accepted = quarantine_area(warehouse).table("loan_feed_accepted")
     loans = warehouse.table("loans")
@@ -154,7 +156,7 @@ def register_new_loans(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         warehouse.table(WIDE_TABLE), warehouse.table(SUMMARY_TABLE), accepted
     )
     changed = {"loans": loans.unionByName(added), WIDE_TABLE: wide, SUMMARY_TABLE: summary}
-    return warehouse.write_tables(changed)["loans"]
+    return warehouse.write_together(changed)["loans"]
 
 
 def operational_schemas(spark: SparkSession) -> dict[str, StructType]:

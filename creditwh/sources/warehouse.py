@@ -10,6 +10,8 @@ entry never deletes data, and nothing here removes files.
 
 from __future__ import annotations
 
+import json
+import re
 import time
 import uuid
 
@@ -17,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 DEFAULT_DATABASE = "credit_warehouse"
+#: Database property that names finished table versions which are not published yet.
+FINISHED = "finished_versions"
 
 
 def _new_id() -> str:
@@ -100,15 +104,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def _stage(self, df: DataFrame, name: str) -> tuple[str, T.StructType]:
+    def _stage(self, df: DataFrame, name: str) -> str:
         path = f"{self.run_folder}/tables/{name}/{_new_id()}"
         df.write.mode("errorifexists").parquet(path)
-        # Parquet stores every top-level column as nullable.
-        schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
-        return path, schema
+        return path
 
-    def _publish(self, name: str, staged: tuple[str, T.StructType]) -> DataFrame:
-        path, written_schema = staged
+    def _publish(self, name: str, path: str) -> DataFrame:
+        # Parquet stores every top-level column as nullable.
+        written_schema = self.spark.read.parquet(path).schema
         qualified = self.qualified(name)
         if self.exists(name) and self.table(name).schema == written_schema:
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
@@ -134,7 +137,31 @@ class Warehouse:
         """Write several tables, publishing none until all are written."""
         self.ensure()
         staged = {name: self._stage(df, name) for name, df in frames.items()}
-        return {name: self._publish(name, entry) for name, entry in staged.items()}
+        return {name: self._publish(name, path) for name, path in staged.items()}
+
+    def write_together(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Like :meth:`write_tables`, for tables that are only right together.
+
+        All new versions are first noted in the catalog, in one step.  A job that dies
+        while it publishes them has thereby finished: `complete_publishing` does the rest."""
+        self.ensure()
+        self._note({name: self._stage(df, name) for name, df in frames.items()})
+        return self.complete_publishing()
+
+    def _note(self, finished: dict[str, str]) -> None:
+        text = json.dumps(finished).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ('{FINISHED}' = '{text}')")
+
+    def complete_publishing(self) -> dict[str, DataFrame]:
+        """Publish what :meth:`write_together` noted, if anything is left, and return it."""
+        self.ensure()
+        described = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database}`").filter("info_name = 'Properties'")
+        noted = re.search(rf"\({FINISHED},(\{{[^{{}}]+\}})\)", "".join(row["info_value"] for row in described.collect()))
+        if not noted:
+            return {}
+        tables = {name: self._publish(name, path) for name, path in json.loads(noted[1]).items()}
+        self._note({})
+        return tables
 
     def append_table(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows to an existing table, matching columns by name."""

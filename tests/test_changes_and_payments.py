@@ -14,6 +14,7 @@ from creditwh.operators.summary_fold import EVENT_COLUMNS, SCALE, SUMMARY_DDL, A
 from creditwh.operators.summary_stretches import Changes, fold_summary_in_stretches
 from creditwh.plans import build, jobs
 from creditwh.plans.layers import loaded
+from creditwh.schemas import LOAN_FEED_SCHEMA
 from creditwh.sources.extracts import read_extract
 from creditwh.sources.warehouse import Warehouse
 
@@ -192,6 +193,31 @@ def test_registered_loans_stay_after_a_rerun(spark, mini_bank):
     assert {(r.loan_id, r.amount) for r in loans.collect()} == {(500, 4800), (600, 11)}
 
 
+def test_loans_are_whole_after_a_crash_between_tables(spark, mini_bank, monkeypatch):
+    """The job dies when one of three tables is published; a rerun ends as if it had not."""
+    feed = spark.createDataFrame([(1, 600, 1, "970101", 10.5, 12, 1.0, "A")], LOAN_FEED_SCHEMA)
+    names, states = ("loans", "financial_analytics", "account_activity_summary"), []
+    for crash in (False, True):
+        warehouse = Warehouse.for_session(spark, f"crash_{crash}")
+        build.build_warehouse(mini_bank, warehouse)
+        if crash:
+            publish = Warehouse._publish
+
+            def dying(self, name, path):
+                if name == "financial_analytics":
+                    raise KeyboardInterrupt
+                return publish(self, name, path)
+
+            monkeypatch.setattr(Warehouse, "_publish", dying)
+            with pytest.raises(KeyboardInterrupt):
+                build.register_new_loans(feed, warehouse)
+            monkeypatch.undo()
+            assert warehouse.table("loans").count() == 2  # the first table has changed alone
+        build.register_new_loans(feed, Warehouse.for_session(spark, f"crash_{crash}"))
+        states.append([sorted(map(str, warehouse.table(name).collect())) for name in names])
+    assert states[0] == states[1]
+
+
 def test_feed_problems_are_counted(mini_bank, spark):
     tables = loaded(mini_bank)
     feed = spark.createDataFrame(
