@@ -2,8 +2,8 @@
 
 Encoding each text with that library costs several times what the rest of a job
 does.  `word_encoder` and `byte_encoder` give the same ids sooner, by running
-the file's own merges in `tiktoken`.  Strings of special tokens inside a text are
-ordinary text; None counts as empty.
+the file's own merges in `tiktoken`.  A text that holds the string of a special token,
+which gives that token's id, goes through the library as a whole.  None counts as empty.
 """
 
 from __future__ import annotations
@@ -46,6 +46,13 @@ def _ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     }
 
 
+def _finder_of_special(special: set[str]) -> Callable[[str], bool]:
+    """Whether a text may hold one of the `special` strings, in any case of letters."""
+    start = re.match("[^A-Za-z]*", os.path.commonprefix(sorted(special)))[0]
+    anywhere = re.compile("|".join(map(re.escape, sorted(special))) or r"(?!)", re.IGNORECASE)
+    return lambda text: start in text and anywhere.search(text) is not None
+
+
 class WordEncoder:
     """Encodes texts for a tokenizer that drops white space and marks the end of
     a word in its tokens (`</w>`).
@@ -58,8 +65,8 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
         special = {token.content for token in self._tokenizer.get_added_tokens_decoder().values()}
+        self._has_special = _finder_of_special(special)
         vocabulary = self._tokenizer.get_vocab()
         ranks = _ranks({token: i for token, i in vocabulary.items() if token not in special})
         self._merges = tiktoken.Encoding(
@@ -73,6 +80,8 @@ class WordEncoder:
 
     def __call__(self, text: str | None) -> np.ndarray:
         text = text or ""
+        if self._has_special(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         ids: list[int] = []
         done = 0
         while other := _NOT_PLAIN.search(text, done):
@@ -104,4 +113,16 @@ def byte_encoder(tokenizer_file: str) -> Callable[[str | None], np.ndarray]:
     encoding = tiktoken.Encoding(
         "byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    return lambda text: np.array(encoding.encode_ordinary(text or ""), np.uint32)
+    has_special = _finder_of_special(special)
+
+    @functools.cache
+    def library() -> Tokenizer:
+        return Tokenizer.from_file(tokenizer_file)
+
+    def encode(text: str | None) -> np.ndarray:
+        text = text or ""
+        if has_special(text):
+            return np.array(library().encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(encoding.encode_ordinary(text), np.uint32)
+
+    return encode

@@ -91,8 +91,9 @@ def test_one_document_of_each_group_stays(docs, texts):
 @pytest.mark.parametrize("name, encoder", [("word_bpe_49k.json", word_encoder), ("byte_bpe_50k.json", byte_encoder)])
 def test_encoders_give_the_ids_of_the_tokenizer(texts, name, encoder):
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
-    samples = texts[-12:] + ["don't  stop.Now\r\n\r\n", "Été, Ñ. ΑΣ 中文", "<|endoftext|>", "a.,b ..c"]
+    special = [token.content for token in plain.get_added_tokens_decoder().values()]
+    samples = texts[-12:] + ["don't  stop.Now\r\n\r\n", "Été, Ñ. ΑΣ 中文", "<|endoftext|>", "a.,b ..c", "a <| b"]
+    samples += [text for s in special[:3] + special[-3:] for text in (s, f"a {s} b", f"A.{s.upper()}{s}\n c")]
     for text in samples:
         expected = plain.encode(text or "", add_special_tokens=False).ids
         assert encoder(tokenizer(name))(text).tolist() == expected
