@@ -20,8 +20,8 @@ from creditwh.operators import analytics, cleanse, conform, maintenance, marts
 from creditwh.operators.cleanse import invalid_date_counts
 from creditwh.operators.prune import quarantined_rows
 from creditwh.plans.layers import cleansed, loaded
-from creditwh.plans.load import load_operational_layer
-from creditwh.schemas import EXTRACTS, SUMMARY_TABLE, WIDE_TABLE
+from creditwh.plans.load import check_delivery, load_operational_layer
+from creditwh.schemas import EXTRACTS, PRIMARY_KEYS, SUMMARY_TABLE, WIDE_TABLE
 from creditwh.sources.extracts import RAW_SCHEMAS
 from creditwh.sources.warehouse import Warehouse
 
@@ -100,11 +100,8 @@ def quarantine_pruned_rows(raw: dict[str, DataFrame], warehouse: Warehouse) -> D
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Rebuild everything from raw extracts; report (table, rows) per object left."""
-    warehouse.reset()
-    cleansed_tables, _ = cleanse_extracts(raw, warehouse)
-    tables, _ = load_operational_layer(cleansed_tables, warehouse)
+def store_analysis(tables: dict[str, DataFrame], warehouse: Warehouse) -> None:
+    """Store everything that is computed from the operational tables."""
     warehouse.write_tables(
         {
             "loan_summary": analytics.loan_summary(
@@ -114,6 +111,14 @@ def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
         }
     )
     store_wide_table(analytics.financial_analytics(tables), warehouse)
+
+
+def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Rebuild everything from raw extracts; report (table, rows) per object left."""
+    warehouse.reset()
+    cleansed_tables, _ = cleanse_extracts(raw, warehouse)
+    tables, _ = load_operational_layer(cleansed_tables, warehouse)
+    store_analysis(tables, warehouse)
     publish_marts(warehouse)
     names = [
         *EXTRACTS,
@@ -126,6 +131,46 @@ def build_warehouse(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
     return _count_rows({name: warehouse.table(name) for name in names}, "table")
 
 
+def _counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    return {row["table"]: row["rows"] for row in _count_rows(tables, "table").collect()}
+
+
+def _append_arrivals(arrived: dict[str, DataFrame], warehouse: Warehouse, begun: bool) -> None:
+    """Append the noted rows, without those that a run which has `begun` it had appended."""
+    for name, rows in arrived.items():
+        if begun:
+            key = PRIMARY_KEYS[name]
+            there = warehouse.table(name).select(key).join(rows.select(key), key)
+            rows = rows.join(there, key, "left_anti")
+        warehouse.append_table(rows, name)
+    store_analysis({name: warehouse.table(name) for name in EXTRACTS}, warehouse)
+    warehouse.settle_arrivals()
+
+
+def append_delivery(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Add a later delivery of extracts to the stored tables, and bring the ETL
+    snapshots, the wide table and the summary up to date.
+
+    Returns (table, rows_before, rows_in, rows_appended, rows_pruned).  Stored rows are
+    neither changed nor written again.  A delivery that breaks a constraint or repeats a
+    stored key raises :class:`~creditwh.plans.load.LoadError` before anything is written.
+
+    A run that dies after its checks has delivered its rows: the next one appends what
+    is missing first.
+    """
+    unfinished = warehouse.arrivals()
+    if unfinished:
+        _append_arrivals(unfinished, warehouse, begun=True)
+    stored = {name: warehouse.table(name) for name in EXTRACTS}
+    before, delivered = _counts(stored), _counts({name: raw[name] for name in EXTRACTS})
+    arrived = warehouse.stage_arrivals(check_delivery(cleansed(raw), stored))
+    appended = _counts(arrived)
+    _append_arrivals(arrived, warehouse, begun=False)
+    report = [(n, before[n], delivered[n], appended[n], delivered[n] - appended[n]) for n in EXTRACTS]
+    columns = ("rows_before", "rows_in", "rows_appended", "rows_pruned")
+    return warehouse.spark.createDataFrame(report, "table string, " + ", ".join(f"{c} bigint" for c in columns))
+
+
 def quarantine_feed(checked_feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store feed messages that pass every check apart from those that fail,
     and return (seq, loan_id, problems) for the rejected ones."""

@@ -22,9 +22,11 @@ from creditwh.operators import (
     distributions,
     graph,
     insight,
+    instalments,
     integrity,
     maintenance,
     marts,
+    payment_network,
     prune,
     repayment,
     risk,
@@ -395,6 +397,21 @@ def missed_loan_payments(spark: SparkSession, folder: str) -> DataFrame:
     return insight.missed_loan_payments(t["loans"], t["postings"])
 
 
+def instalment_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return instalments.instalment_ledger(t["loans"], t["postings"])
+
+
+def loan_vintage_curves(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return instalments.loan_vintage_curves(instalments.instalment_ledger(t["loans"], t["postings"]), t["loans"])
+
+
+def payment_network_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    t = _loaded(spark, folder)
+    return payment_network.payment_network_ranking(t["payment_orders"], t["postings"])
+
+
 def missed_payments_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     t = _loaded(spark, folder)
     missed = insight.missed_loan_payments(t["loans"], t["postings"])

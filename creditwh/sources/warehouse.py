@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 DEFAULT_DATABASE = "credit_warehouse"
 #: Database property that names finished table versions which are not published yet.
 FINISHED = "finished_versions"
+#: Database property that names the rows of a delivery which is being appended.
+ARRIVED = "arrived_rows"
 
 
 def _new_id() -> str:
@@ -145,22 +147,25 @@ class Warehouse:
         All new versions are first noted in the catalog, in one step.  A job that dies
         while it publishes them has thereby finished: `complete_publishing` does the rest."""
         self.ensure()
-        self._note({name: self._stage(df, name) for name, df in frames.items()})
+        self._note(FINISHED, {name: self._stage(df, name) for name, df in frames.items()})
         return self.complete_publishing()
 
-    def _note(self, finished: dict[str, str]) -> None:
-        text = json.dumps(finished).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ('{FINISHED}' = '{text}')")
+    def _note(self, kind: str, folders: dict[str, str]) -> None:
+        text = json.dumps(folders).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER DATABASE `{self.database}` SET DBPROPERTIES ('{kind}' = '{text}')")
 
-    def complete_publishing(self) -> dict[str, DataFrame]:
-        """Publish what :meth:`write_together` noted, if anything is left, and return it."""
+    def _noted(self, kind: str) -> dict[str, str]:
         self.ensure()
         described = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.database}`").filter("info_name = 'Properties'")
-        noted = re.search(rf"\({FINISHED},(\{{[^{{}}]+\}})\)", "".join(row["info_value"] for row in described.collect()))
-        if not noted:
-            return {}
-        tables = {name: self._publish(name, path) for name, path in json.loads(noted[1]).items()}
-        self._note({})
+        noted = re.search(rf"\({kind},(\{{[^{{}}]+\}})\)", "".join(row["info_value"] for row in described.collect()))
+        return json.loads(noted[1]) if noted else {}
+
+    def complete_publishing(self) -> dict[str, DataFrame]:
+        """Publish what :meth:`write_together` noted, if anything is left, and return it."""
+        noted = self._noted(FINISHED)
+        tables = {name: self._publish(name, path) for name, path in noted.items()}
+        if noted:
+            self._note(FINISHED, {})
         return tables
 
     def append_table(self, df: DataFrame, name: str) -> DataFrame:
@@ -170,6 +175,22 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
         return self.table(name)
 
+    def stage_arrivals(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write new rows of several tables beside them and note them in the catalog.
+
+        They count as delivered from then on: :meth:`arrivals` names them until
+        :meth:`settle_arrivals`, so a later run can finish what a dead one began."""
+        self._note(ARRIVED, {name: self._stage(df, f"{name}_arrived") for name, df in frames.items()})
+        return self.arrivals()
+
+    def arrivals(self) -> dict[str, DataFrame]:
+        """The noted rows per table; empty if nothing is left to append."""
+        return {name: self.spark.read.parquet(path) for name, path in self._noted(ARRIVED).items()}
+
+    def settle_arrivals(self) -> None:
+        """Declare the noted rows appended."""
+        self._note(ARRIVED, {})
+
     # -- views ---------------------------------------------------------------
     def create_view(self, name: str, select_sql: str) -> DataFrame:
         """Register a view that is evaluated against current tables on each read."""
