@@ -15,12 +15,14 @@ it, until the target is reached or no document fits.
 halves of the output shards by a multivariate hypergeometric draw, and so on
 down to single shards.  Every shard so gets its exact quota of each source, in
 the proportions of a random deal, and the shards draw disjoint runs of the
-permuted blocks.  Rows are then shuffled within each shard only.
+permuted blocks.  Rows are then shuffled within each shard only.  The draw is made
+for groups of sources first and then within each group by a task of its own, so
+there may be any number of sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -31,27 +33,89 @@ from creditwh.sources.warehouse import stored
 
 #: Documents of a block on average.
 BLOCK = 1024
-#: Sources of a recipe; it is worked out on the driver, one row per source.
-MOST_SOURCES = 100_000
+#: Groups of sources whose blocks are dealt by one task each.
+GROUPS = 64
+#: Output shards at least, and words of a shard on average if there are more.
+SHARDS, SHARD_WORDS = 64, 1 << 26
 
 
-def targets(sizes: np.ndarray, weights: np.ndarray, total: float, repeats: int) -> np.ndarray:
-    """Shares of `total` by weight, none above `repeats` times its size."""
-    found = np.zeros(len(sizes))
-    left, weight = min(total, repeats * sizes.sum()), weights.sum()
-    for i in np.argsort(repeats * sizes / weights, kind="stable"):
-        found[i] = min(repeats * sizes[i], left * weights[i] / weight if weight > 0 else left)
-        left, weight = left - found[i], weight - weights[i]
-    return found
+def targets(sources: DataFrame, total: float, repeats: int) -> DataFrame:
+    """`sources` (source_size, weight and others) with their target: shares of `total` by
+    weight, none above `repeats` times its size.
+
+    All sources below their limit get the same number of words per weight.  That level
+    rises while more sources reach their limits, which takes a few passes."""
+    limit = F.col("source_size") * float(repeats)
+    level, full, known = 0.0, None, -1
+    while full != known:
+        known = full
+        reached = limit <= F.col("weight") * level
+        full, given, weight = sources.agg(
+            F.count_if(reached),
+            F.coalesce(F.sum(F.when(reached, limit)), F.lit(0.0)),
+            F.coalesce(F.sum(F.when(~reached, F.col("weight"))), F.lit(0.0)),
+        ).first()
+        if not weight:
+            return sources.withColumn("target", limit)
+        level = max(level, (total - given) / weight)
+    return sources.withColumn("target", F.least(limit, F.col("weight") * level))
+
+
+def _split(
+    owed: np.ndarray, draws: np.ndarray, rng: np.random.Generator
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(shard, sources, blocks of each) for shards that draw `draws` of the `owed` blocks."""
+    waiting = [(0, len(draws), np.flatnonzero(owed), owed[owed > 0])]
+    before = np.concatenate([[0], np.cumsum(draws)])
+    while waiting:
+        start, end, sources, left = waiting.pop()
+        if not len(sources):
+            continue
+        if end - start == 1:
+            yield start, sources, left
+            continue
+        middle = (start + end) // 2
+        drawn = rng.multivariate_hypergeometric(left, before[middle] - before[start], method="marginals")
+        for part in ((start, middle, drawn), (middle, end, left - drawn)):
+            waiting.append((*part[:2], sources[part[2] > 0], part[2][part[2] > 0]))
 
 
 def shard_quotas(owed: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
     """Blocks that each shard (row) draws from each source (column)."""
-    if shards == 1:
-        return owed[None]
-    left = shards // 2
-    drawn = rng.multivariate_hypergeometric(owed, int(owed.sum()) * left // shards, method="marginals")
-    return np.concatenate([shard_quotas(drawn, left, rng), shard_quotas(owed - drawn, shards - left, rng)])
+    quotas = np.zeros((shards, len(owed)), np.int64)
+    draws = np.diff(int(owed.sum()) * np.arange(shards + 1) // shards)
+    for shard, sources, blocks in _split(owed, draws, rng):
+        quotas[shard, sources] = blocks
+    return quotas
+
+
+def _dealt_runs(owed: DataFrame, shards: int, seed: int) -> DataFrame:
+    """(source_key, place, shard) of every block that the sources owe, where `place` counts
+    a source's blocks from 0."""
+    grouped = owed.withColumn("group", F.pmod(F.xxhash64("source_key"), F.lit(GROUPS)).cast("int"))
+    totals = np.zeros(GROUPS, np.int64)
+    for group, blocks in grouped.groupBy("group").agg(F.sum("owed")).collect():
+        totals[group] = blocks
+
+    def deal(sources: pd.DataFrame) -> pd.DataFrame:
+        group = int(sources["group"].iloc[0])
+        sources = sources.sort_values("source_key", ignore_index=True)
+        # Every task repeats the draw between the groups, with the same seed.
+        draws = shard_quotas(totals, shards, np.random.default_rng(seed))[:, group]
+        parts = list(_split(sources["owed"].to_numpy(np.int64), draws, np.random.default_rng([seed, group])))
+        runs = pd.DataFrame(
+            {
+                "source": np.concatenate([found for _, found, _ in parts]),
+                "shard": np.repeat([shard for shard, _, _ in parts], [len(found) for _, found, _ in parts]),
+                "blocks": np.concatenate([blocks for _, _, blocks in parts]),
+            }
+        ).sort_values(["source", "shard"])
+        runs["start"] = runs.groupby("source")["blocks"].cumsum() - runs["blocks"]
+        runs["source_key"] = sources["source_key"].to_numpy()[runs["source"]]
+        return runs[["source_key", "shard", "start", "blocks"]]
+
+    runs = grouped.groupBy("group").applyInPandas(deal, "source_key string, shard int, start long, blocks long")
+    return runs.select("source_key", "shard", F.expr("explode(sequence(start, start + blocks - 1))").alias("place"))
 
 
 def _last_block(group: pd.DataFrame) -> pd.DataFrame:
@@ -64,18 +128,17 @@ def _last_block(group: pd.DataFrame) -> pd.DataFrame:
     return group.loc[chosen, ["doc_id", "source_key", "size"]]
 
 
-def _filled(dealt: DataFrame, blocks: DataFrame, owed: list[tuple[str, float, int]]) -> tuple[DataFrame, DataFrame]:
+def _filled(dealt: DataFrame, blocks: DataFrame, owed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(blocks that give what is `owed` beyond whole passes, documents chosen from
-    the partly drawn ones).  `owed` has each source's words and the place of the
-    last block that was looked at.  Of a block with `most`, longer documents are left out."""
+    the partly drawn ones).  `owed` has each source_key, its owed words and the place of
+    the last block that was looked at.  Of a block with `most`, longer documents are left out."""
     spark = dealt.sparkSession
     docs = dealt.select("source_key", "doc_id", "size", "block").join(blocks.drop("passes"), ["source_key", "block"])
     drawn = spark.createDataFrame([], "source_key string, block long, partial boolean, most double")
     chosen = spark.createDataFrame([], "source_key string, doc_id long")
     upto = Window.partitionBy("source_key").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    while owed := [row for row in owed if row[1] >= 1]:
-        state = F.broadcast(spark.createDataFrame(owed, "source_key string, owed double, last int"))
-        fitting = docs.join(state, "source_key").filter("place > last AND size <= owed")
+    while not (owed := stored(owed.filter("owed >= 1"))).isEmpty():
+        fitting = docs.join(owed, "source_key").filter("place > last AND size <= owed")
         part = stored(
             fitting.groupBy("source_key", "block", "place", "longest", "owed", "last")
             .agg(F.sum("size").alias("words"))
@@ -96,12 +159,37 @@ def _filled(dealt: DataFrame, blocks: DataFrame, owed: list[tuple[str, float, in
         chosen = chosen.unionByName(picked.select(*chosen.columns))
         taken = picked.groupBy("source_key").agg(F.sum("size").alias("taken"))
         left = F.col("room") - F.coalesce("taken", F.lit(0))
-        owed = [tuple(row) for row in split.join(taken, "source_key", "left").select("source_key", left, "place").collect()]
+        owed = split.join(taken, "source_key", "left").select("source_key", left.alias("owed"), F.col("place").alias("last"))
     return drawn, chosen
 
+
+def _recipe(sized: DataFrame, weights: Sequence[float], share: float, repeats: int) -> DataFrame:
+    """Per source: its size, target, whole passes, the rest beyond them and its number of blocks."""
+    in_part = (1 << 33) - 1  # the lower bits of an increasing id count the rows of a partition
+    sources = stored(
+        sized.groupBy("source", "source_key")
+        .agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
+        .orderBy(F.col("source").asc_nulls_last())
+        .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND(F.lit(in_part)).alias("row"))
+    )
+    parts = sources.groupBy("part").count()
+    earlier = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    turn = ((F.col("earlier") + F.col("row")) % len(weights) + 1).cast("int")
+    weighted = sources.join(parts.select("part", earlier.alias("earlier")), "part").withColumn(
+        "weight", F.element_at(F.array(*[F.lit(float(weight)) for weight in weights]), turn)
+    )
+    words = sources.agg(F.coalesce(F.sum("source_size"), F.lit(0))).first()[0]
+    return stored(
+        targets(weighted, min(share, repeats) * words, repeats)
+        .withColumn("passes", F.expr("IF(source_size > 0, CAST(floor(target / source_size + 1e-9D) AS INT), 0)"))
+        .withColumn("rest", F.expr("greatest(0D, target - passes * source_size)"))
+        .select("source_key", "source_size", "target", "passes", "rest", F.expr(f"1 + documents div {BLOCK}").alias("blocks"))
+    )
+
+
 def _dealt(rows: DataFrame, recipe: DataFrame, seed: int) -> DataFrame:
     """`rows` (doc_id, source_key and others) with their source's recipe and their block."""
-    return rows.join(F.broadcast(recipe), "source_key").withColumn(
+    return rows.join(recipe, "source_key").withColumn(
         "block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "blocks")
     )
 
@@ -130,12 +218,11 @@ def _source_key() -> Column:
 
 
 def _draw(
-    docs: DataFrame, weights: Sequence[float], share: float, repeats: int, shards: int, seed: int
+    docs: DataFrame, weights: Sequence[float], share: float, repeats: int, shards: int | None, seed: int
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(sized documents, recipe of each source, drawn blocks, documents chosen from
     the partly drawn blocks).  Blocks are about a thousandth of the documents, so
     they usually reach the texts by broadcast, when Spark finds them small enough."""
-    spark = docs.sparkSession
     sized = stored(
         docs.filter("doc_id IS NOT NULL").select(
             "doc_id",
@@ -144,25 +231,7 @@ def _draw(
             _words("text").alias("size"),
         )
     )
-    sources = (
-        sized.groupBy("source", "source_key")
-        .agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
-        .orderBy(F.col("source").asc_nulls_last())
-        .limit(MOST_SOURCES + 1)
-        .toPandas()
-    )
-    if len(sources) > MOST_SOURCES:
-        raise ValueError(f"a mixture has at most {MOST_SOURCES} sources")
-    sizes = sources["source_size"].to_numpy(float)
-    sources["target"] = targets(sizes, np.resize(np.array(weights, float), len(sizes)), share * sizes.sum(), repeats)
-    passes = np.floor(np.divide(sources["target"], sizes, out=np.zeros(len(sizes)), where=sizes > 0) + 1e-9)
-    sources["passes"] = passes.astype(int)
-    sources["rest"] = np.maximum(0, sources["target"] - passes * sizes)
-    sources["blocks"] = 1 + sources["documents"] // BLOCK
-    columns = "source_key string, source_size long, target double, passes int, rest double, blocks long"
-    names = [column.split()[0] for column in columns.split(", ")]
-    recipe = spark.createDataFrame(sources[names].astype({"source_key": str}), columns)
-
+    recipe = _recipe(sized, weights, share, repeats)
     dealt = _dealt(sized, recipe, seed)
     order = Window.partitionBy("source_key").orderBy(F.xxhash64(F.lit(seed + 1), "block"), "block")
     blocks = stored(
@@ -170,7 +239,8 @@ def _draw(
         .agg(F.max("size").alias("longest"))
         .withColumn("place", F.row_number().over(order) - 1)
     )
-    beyond, chosen = _filled(dealt, blocks, [(key, rest, -1) for key, rest in zip(sources["source_key"], sources["rest"])])
+    owed = recipe.select("source_key", F.col("rest").alias("owed"), F.lit(-1).alias("last"))
+    beyond, chosen = _filled(dealt, blocks, owed)
     chosen = chosen.distinct().withColumn("chosen", F.lit(True))
     blocks = stored(
         blocks.join(beyond, ["source_key", "block"], "left")
@@ -178,26 +248,23 @@ def _draw(
         .filter("passes > 0 OR more > 0")
         .withColumn("before", F.sum("more").over(Window.partitionBy("source_key").orderBy("place")) - F.col("more"))
     )
-    owed = blocks.groupBy("source_key").agg(
-        F.sum(F.col("passes") + F.col("more")).alias("owed"), F.count(F.lit(1)).alias("held")
+    held = stored(
+        blocks.groupBy("source_key").agg(
+            F.sum(F.col("passes") + F.col("more")).alias("owed"), F.count(F.lit(1)).alias("held")
+        )
     )
-    owed = owed.orderBy("source_key").toPandas()
-    quotas = np.zeros((shards, 0), np.int64)
-    if len(owed):
-        quotas = shard_quotas(owed["owed"].to_numpy(np.int64), shards, np.random.default_rng(seed))
-    ends = spark.createDataFrame(
-        list(zip(owed["source_key"], owed["held"].tolist(), np.cumsum(quotas, axis=0).T.tolist())),
-        "source_key string, held long, ends array<long>",
+    if shards is None:
+        words = recipe.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+        shards = max(SHARDS, int(words) // SHARD_WORDS)
+    copies = (
+        blocks.join(held, "source_key")
+        .withColumn("copy", F.expr("explode(sequence(1, passes + more))"))
+        .withColumn("place", F.expr("(copy - 1) * held + IF(copy > passes, before, place)"))
     )
-    drawn = blocks.join(F.broadcast(ends), "source_key").select(
-        "source_key",
-        "block",
-        "partial",
-        "most",
-        F.expr(
-            "transform(sequence(1, passes + more), n -> "
-            "size(filter(ends, e -> e <= (n - 1) * held + IF(n > passes, before, place))))"
-        ).alias("shards"),
+    drawn = (
+        copies.join(_dealt_runs(held, shards, seed), ["source_key", "place"])
+        .groupBy("source_key", "block", "partial", "most")
+        .agg(F.expr("transform(array_sort(collect_list(struct(copy, shard))), c -> c.shard)").alias("shards"))
     )
     return sized, recipe, stored(drawn), stored(chosen)
 
@@ -207,7 +274,7 @@ def plan_mixture(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     repeats: int = 2,
-    shards: int = 64,
+    shards: int | None = None,
     seed: int = 1,
 ) -> DataFrame:
     """One row per row of `docs` (doc_id, text, source; other columns are
@@ -219,6 +286,7 @@ def plan_mixture(
     they give `share` times all words.  NULL and empty texts have no words; they
     follow their block.  Rows that repeat a doc_id are counted one by one; rows
     without one are left out.  An empty input gives an empty result.  Reruns give the same plan.
+    Where `shards` is not given, their number grows with the mix.
     """
     sized, recipe, drawn, chosen = _draw(docs, weights, share, repeats, shards, seed)
     return _placed(_dealt(sized, recipe, seed), drawn, chosen, F.col("size")).select(
@@ -237,7 +305,7 @@ def mixed_documents(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     repeats: int = 2,
-    shards: int = 64,
+    shards: int | None = None,
     seed: int = 1,
 ) -> DataFrame:
     """The rows of `docs` as often as `plan_mixture` takes them, each shard in one

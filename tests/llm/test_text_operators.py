@@ -181,9 +181,19 @@ def test_a_very_long_document_leaves_no_source_short(spark):
         assert plan.filter("exists(shards, s -> s >= 4)").isEmpty()
 
 
-def test_targets_share_out_what_small_sources_cannot_give():
-    found = mixing.targets(np.array([10.0, 100, 100]), np.array([5.0, 2, 1]), 315, 2)
-    assert found.tolist() == pytest.approx([20, 590 / 3, 295 / 3])
+def test_every_site_may_be_a_source(spark):
+    docs = spark.range(150_000).selectExpr("id AS doc_id", "'a b c d' AS text", "CAST(id AS STRING) AS source")
+    plan = mixing.plan_mixture(docs, weights=(3, 1), repeats=2)
+    taken = plan.groupBy("target", F.size("shards").alias("copies")).count().collect()
+    assert sorted((r.copies, r["count"], r.target) for r in taken) == [(1, 75_000, pytest.approx(4)), (2, 75_000, pytest.approx(8))]
+    per_shard = plan.select(F.explode("shards").alias("shard")).groupBy("shard").count().toPandas()["count"]
+    assert len(per_shard) == mixing.SHARDS and np.ptp(per_shard) <= 1
+
+
+def test_targets_share_out_what_small_sources_cannot_give(spark):
+    sources = spark.createDataFrame([(10, 5.0), (100, 2.0), (100, 1.0)], "source_size long, weight double")
+    found = [r.target for r in mixing.targets(sources, 315, 2).orderBy(F.desc("weight")).collect()]
+    assert found == pytest.approx([20, 590 / 3, 295 / 3])
     quotas = mixing.shard_quotas(np.array([7, 0, 30]), 5, np.random.default_rng(0))
     assert quotas.sum(axis=0).tolist() == [7, 0, 30] and np.ptp(quotas.sum(axis=1)) <= 1
 
