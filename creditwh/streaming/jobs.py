@@ -26,11 +26,20 @@ from creditwh.schemas import SUMMARY_TABLE
 from creditwh.streaming.state import INITIAL_BATCH, MESSAGES, VersionedState
 
 
-def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+#: What a batch takes of a feed.  Every batch has fixed costs, so their number follows the
+#: size of a feed and not the number of its files.
+BATCH_BYTES = 512 * 2**20
+
+
+def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over ``path``: one Parquet file, or a folder of part files,
-    also in folders below it."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    reader = reader.option("recursiveFileLookup", True)
+    also in folders below it.  A batch takes files of `BATCH_BYTES` together, or
+    ``files_per_batch`` files."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # as a pattern, a path may also name a file
 
 

@@ -52,16 +52,29 @@ def test_change_stream_equals_batch_after_restart(spark, data_dir):
     root = tempfile.mkdtemp(prefix="changes-state-")
     cuts = _seq_cuts(changes, 3)
     _split_into_files(changes.filter(F.col("seq") <= cuts[1]), source, cuts[:1])
-    stream = streaming.read_feed_stream(spark, source, CHANGE_SCHEMA)
+    stream = streaming.read_feed_stream(spark, source, CHANGE_SCHEMA, files_per_batch=1)
     streaming.stream_wide_changes(stream, summary, root).awaitTermination()
     # Restart with the rest of the log plus a late copy of already-applied changes.
     changes.filter(F.col("seq") > cuts[1]).coalesce(1).write.parquet(f"{source}/part-100")
     changes.filter(F.col("seq") <= cuts[0]).coalesce(1).write.parquet(f"{source}/part-101")
-    stream = streaming.read_feed_stream(spark, source, CHANGE_SCHEMA)
+    stream = streaming.read_feed_stream(spark, source, CHANGE_SCHEMA, files_per_batch=1)
     streaming.stream_wide_changes(stream, summary, root).awaitTermination()
     assert _sorted(streaming.current_table(spark, root, SUMMARY_TABLE)) == _sorted(expected)
 
 
+def test_small_files_share_a_batch(spark, mini_bank):
+    wide = analytics.financial_analytics(loaded(mini_bank))
+    summary = marts.account_activity_summary(wide)
+    # Made-up loans, each in a file of its own.
+    feed = spark.createDataFrame([(n, 900 + n, n % 3, "970101", 12.0, 12, 1.0, "C") for n in range(6)], LOAN_FEED_SCHEMA)
+    source, root = tempfile.mkdtemp(prefix="loans-src-"), tempfile.mkdtemp(prefix="loans-state-")
+    _split_into_files(feed, source, range(5))
+    accounts.stream_new_loans(streaming.read_feed_stream(spark, source, LOAN_FEED_SCHEMA), wide, summary, root).awaitTermination()
+    assert VersionedState(spark, root).latest().batch_id == 0
+    expected = maintenance.propagate_new_loans(wide, summary, feed)[1]
+    assert _sorted(accounts.current_accounts(spark, root, SUMMARY_TABLE)) == _sorted(expected)
+
+
 def test_loan_stream_equals_batch(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     wide = analytics.financial_analytics(loaded(read_extracts(spark, folder)))
@@ -71,7 +84,7 @@ def test_loan_stream_equals_batch(spark, data_dir):
     source = tempfile.mkdtemp(prefix="loans-src-")
     root = tempfile.mkdtemp(prefix="loans-state-")
     _split_into_files(feed, source, _seq_cuts(feed, 4))
-    stream = streaming.read_feed_stream(spark, source, LOAN_FEED_SCHEMA)
+    stream = streaming.read_feed_stream(spark, source, LOAN_FEED_SCHEMA, files_per_batch=1)
     accounts.stream_new_loans(stream, wide, summary, root).awaitTermination()
     assert _sorted(accounts.current_accounts(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
     assert _sorted(accounts.current_accounts(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
@@ -89,7 +102,7 @@ def test_loans_out_of_order_in_a_folder_of_parts(spark, mini_bank):
     root = tempfile.mkdtemp(prefix="loans-state-")
     for part in ([5, 2], [1, 4], [3, 5]):
         feed.filter(F.col("seq").isin(part)).coalesce(1).write.mode("append").parquet(folder)
-        stream = streaming.read_feed_stream(spark, folder, LOAN_FEED_SCHEMA)
+        stream = streaming.read_feed_stream(spark, folder, LOAN_FEED_SCHEMA, files_per_batch=1)
         accounts.stream_new_loans(stream, wide, summary, root).awaitTermination()  # restarts each time
     assert _sorted(accounts.current_accounts(spark, root, SUMMARY_TABLE)) == _sorted(expected_summary)
     assert _sorted(accounts.current_accounts(spark, root, WIDE_TABLE)) == _sorted(expected_wide)
@@ -98,7 +111,7 @@ def test_loans_out_of_order_in_a_folder_of_parts(spark, mini_bank):
 def _arrive(spark, postings, source, tables, root):
     """New postings arrive in `source`, and a restarted stream takes them up."""
     postings.coalesce(1).write.mode("append").parquet(source)
-    arrivals = streaming.read_feed_stream(spark, source, RAW_SCHEMAS["postings"])
+    arrivals = streaming.read_feed_stream(spark, source, RAW_SCHEMAS["postings"], files_per_batch=1)
     accounts.store_new_postings(arrivals, tables["accounts"], root).awaitTermination()
     accounts.stream_new_postings(tables, root).awaitTermination()
 
