@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from creditwh.operators import analytics, graph, insight, maintenance, marts
 from creditwh.plans.layers import cleansed, loaded
 from creditwh.schemas import CHANGE_SCHEMA, LOAN_FEED_SCHEMA, SUMMARY_TABLE, WIDE_TABLE
+from creditwh.sources import delimited
 from creditwh.sources.delimited import load_csv_by_position, write_csv
 from creditwh.sources.extracts import RAW_SCHEMAS, read_extract, read_extracts
 from creditwh.streaming import accounts
@@ -187,6 +188,14 @@ def test_csv_round_trip_keeps_spaces_and_unicode(spark):
     assert second.account_id is None and second.amount is None and second.operation == ""
 
 
+def test_exported_files_are_small_enough_to_share_out(spark, monkeypatch):
+    """Quoted files can't be split, so one task reads a whole file."""
+    monkeypatch.setattr(delimited, "FILE_ROWS", 10)
+    path = write_csv(spark.range(0, 35, 1, 1), tempfile.mkdtemp(prefix="csv-") + "/out")
+    back = load_csv_by_position(spark, path, spark.range(1).schema, quoted=True)
+    assert len(back.inputFiles()) == 4 and sorted(r.id for r in back.collect()) == list(range(35))
+
+
 def test_positional_load_ignores_header_and_rounds(spark):
     # A made-up unquoted extract with CRLF line ends and a foreign header.
     folder = tempfile.mkdtemp(prefix="pos-")
