@@ -5,6 +5,10 @@ everyone gets a small equal share.  Accounts that pay nobody hand theirs to all
 equally; that only scales all scores alike, so it is left out and the scores are
 scaled to a sum of 1 at the end.
 
+Only accounts that both pay and are paid take part in the repeated steps: those that are
+never paid keep the equal share, and what reaches those that pay nobody goes no further.
+The latter get their scores in one last step.
+
 The result is certain, not just settled: if one more step changes no score by more than
 `error` times the equal share, every score is within that fraction of the exact one,
 because all further steps can only add up to the same fraction of the score itself.
@@ -35,19 +39,39 @@ FROM (
 WHERE payer IS NOT NULL AND payee IS NOT NULL AND amount > 0
 GROUP BY payer, payee
 """
+# `paid` and `pays` tell whether the payer is ever paid, and the payee ever pays.
 SHARES = """
-SELECT payer, payee, amount / total AS share
-FROM {links} JOIN (SELECT payer, sum(amount) AS total FROM {links} GROUP BY payer) USING (payer)
+WITH nodes AS (
+    SELECT node, sum(paid_out) AS total, max(received) AS paid
+    FROM (
+        SELECT payer AS node, amount AS paid_out, false AS received FROM {links}
+        UNION ALL
+        SELECT payee, NULL, true FROM {links}
+    )
+    GROUP BY node HAVING total IS NOT NULL
+)
+SELECT l.payer, l.payee, l.amount / p.total AS share, p.paid, q.node IS NOT NULL AS pays
+FROM {links} l JOIN nodes p ON l.payer = p.node LEFT JOIN (SELECT node FROM nodes WHERE paid) q ON l.payee = q.node
+"""
+# What accounts between others have from the equal share and from those that are never paid.
+START = """
+SELECT payee AS node, 1 + sum(IF(paid, 0, {follow} * share)) AS base FROM {shares} WHERE pays GROUP BY payee
 """
 STEP = """
-SELECT node, sum(score) AS score, sum(earlier) AS earlier
+SELECT node, sum(base) AS base, sum(score) AS score, sum(earlier) AS earlier
 FROM (
-    SELECT node, 1D AS score, score AS earlier FROM {scores}
+    SELECT node, base, base AS score, score AS earlier FROM {scores}
     UNION ALL
-    SELECT payee, {follow} * share * score, 0D FROM {shares} JOIN {scores} ON payer = node
+    SELECT payee, 0D, {follow} * share * score, 0D FROM {between} JOIN {scores} ON payer = node
 )
 GROUP BY node
 """
+LAST_STEP = """
+SELECT payee AS node, 1 + sum({follow} * share * coalesce(score, 1)) AS score
+FROM {shares} LEFT JOIN {scores} ON payer = node GROUP BY payee
+UNION ALL
+SELECT DISTINCT payer, 1D FROM {shares} WHERE NOT paid
+"""
 
 
 def payment_network_ranking(
@@ -64,15 +88,15 @@ def payment_network_ranking(
     spark = orders.sparkSession
     links = stored(spark.sql(LINKS, orders=orders, postings=postings))
     shares = stored(spark.sql(SHARES, links=links))
-    scores = stored(
-        links.select(F.explode(F.array("payer", "payee")).alias("node")).distinct().withColumn("score", F.lit(1.0))
-    )
+    between = stored(shares.filter("paid AND pays").select("payer", "payee", "share"))
+    scores = stored(spark.sql(START, shares=shares, follow=follow).withColumn("score", F.col("base")))
     change = None
     while change is None or change > error:
         for _ in range(STEPS):
-            scores = spark.sql(STEP, scores=scores, shares=shares, follow=follow)
+            scores = spark.sql(STEP, scores=scores, between=between, follow=follow)
         scores = stored(scores)
         change = scores.agg(F.coalesce(F.max(F.abs(F.col("score") - F.col("earlier"))), F.lit(0.0))).first()[0]
+    scores = stored(spark.sql(LAST_STEP, scores=scores, shares=shares, follow=follow))
     total = scores.agg(F.sum("score")).first()[0]
     return scores.select(
         F.expr("IF(contains(node, ' '), substring(node, instr(node, ' ') + 1), NULL)").alias("bank"),
