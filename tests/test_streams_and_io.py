@@ -156,6 +156,24 @@ def test_posting_on_unknown_account_stops_the_stream(spark, mini_bank):
     assert accounts.stored_postings(spark, root).count() == 4
 
 
+def test_starting_tables_are_worked_out_once(spark, mini_bank):
+    wide = analytics.financial_analytics(loaded(mini_bank))
+    summary, rows = marts.account_activity_summary(wide), wide.count()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(account):
+        read.add(1)
+        return account
+
+    feed = spark.createDataFrame([(1, 901, 1, "970101", 12.0, 12, 1.0, "C")], LOAN_FEED_SCHEMA)  # a made-up loan
+    source, root = tempfile.mkdtemp(prefix="loans-src-"), tempfile.mkdtemp(prefix="loans-state-")
+    _split_into_files(feed, source, [])
+    stream = streaming.read_feed_stream(spark, source, LOAN_FEED_SCHEMA)
+    watched = wide.withColumn("account_id", F.udf(counted, "bigint")("account_id"))
+    accounts.stream_new_loans(stream, watched, summary, root).awaitTermination()
+    assert read.value == rows
+
+
 def test_loan_batches_compose(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     wide = analytics.financial_analytics(loaded(read_extracts(spark, folder)))
