@@ -28,7 +28,7 @@ from creditwh.streaming.state import INITIAL_BATCH, MESSAGES, VersionedState
 
 #: What a batch takes of a feed.  Every batch has fixed costs, so their number follows the
 #: size of a feed and not the number of its files.
-BATCH_BYTES = 512 * 2**20
+BATCH_BYTES = 8 * 2**30
 
 
 def read_feed_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:

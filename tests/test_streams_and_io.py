@@ -4,6 +4,7 @@ copies; delimited files round-trip; quantiles and groups match brute force."""
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 from collections import defaultdict
 from decimal import Decimal
@@ -156,6 +157,17 @@ def test_posting_on_unknown_account_stops_the_stream(spark, mini_bank):
     assert accounts.stored_postings(spark, root).count() == 4
 
 
+def test_half_stored_batch_is_completed(spark, mini_bank):
+    """Stored ids are read from the postings themselves, and no state is kept of them."""
+    tables = loaded({name: df for name, df in mini_bank.items() if name != "postings"})
+    source, root = tempfile.mkdtemp(prefix="postings-src-") + "/in", tempfile.mkdtemp(prefix="postings-state-")
+    whole = loaded(mini_bank)["postings"]
+    whole.filter("account_id = 1").write.parquet(f"{root}/postings")  # as a run that died would leave it
+    _arrive(spark, mini_bank["postings"].union(mini_bank["postings"]), source, tables, root)
+    assert _sorted(accounts.stored_postings(spark, root)) == _sorted(whole)
+    assert not os.path.exists(f"{root}/_postings_checkpoint/state")
+
+
 def test_starting_tables_are_worked_out_once(spark, mini_bank):
     wide = analytics.financial_analytics(loaded(mini_bank))
     summary, rows = marts.account_activity_summary(wide), wide.count()
