@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -29,7 +30,10 @@ _MAGIC = b"IDR1"
 _HEAD = struct.Struct("<4sIII")
 _TOP, _BOTTOM, _WORD = np.uint64(1 << 48), np.uint64(1 << 40), np.uint64(16)
 _CONTEXTS = 1 << 17
-_RUNS = 16
+_RUN_BITS = 4
+_RUNS = 1 << _RUN_BITS
+#: The run after a miss, for each run, and after a hit.
+_NEXT_RUN = np.array([0] * _RUNS + [*range(1, _RUNS), _RUNS - 1])
 #: Weight of one occurrence in order 0, against 1 for an id not seen yet.
 _SEEN = 24
 #: Steps after which order 0 takes in what was coded.
@@ -42,74 +46,60 @@ class _Model:
     def __init__(self, alphabet: int, lanes: int):
         self.alphabet = alphabet
         self.counts = np.ones(alphabet, np.int64)
+        self.below = np.zeros(alphabet + 1, np.int64)
         self.fresh: list[np.ndarray] = []
-        self.predicted = np.zeros((2, _CONTEXTS), np.int64)
-        self.runs = np.zeros((2, _CONTEXTS), np.int64)
-        self.hits = np.ones((2, _RUNS), np.int64)
-        self.misses = np.full((2, _RUNS), 8, np.int64)
         self.before = np.zeros((2, lanes), np.int64)
+        #: For orders 1 and 2, the predicted id and its run of hits of each context, in one number.
+        self.states = [np.zeros(_CONTEXTS, np.int64) for _ in range(2)]
+        #: Misses and hits so far of the predictions with each run.
+        self.outcomes = [np.repeat([[8], [1]], _RUNS, axis=1) for _ in range(2)]
         self._take_in()
 
     def _take_in(self) -> None:
         if self.fresh:
             self.counts += _SEEN * np.bincount(np.concatenate(self.fresh), minlength=self.alphabet)
             self.fresh.clear()
-        self.below = np.concatenate([[0], np.cumsum(self.counts)])
+        np.cumsum(self.counts, out=self.below[1:])
 
     def predict(self, lanes: int) -> None:
-        """Sets the two predicted ids in ascending order, the weight that each
-        adds, and the total of all weights, for the first `lanes` lanes."""
+        """Sets the two predicted ids, the weight that each adds, and the total
+        of all weights, for the first `lanes` lanes."""
         last, earlier = self.before[:, :lanes]
-        self.contexts = np.stack([last, last * 40_503 + earlier * 77_731 + 1]) & (_CONTEXTS - 1)
-        rows = np.arange(2)[:, None]
-        self.run = self.runs[rows, self.contexts]
-        self.guess = self.predicted[rows, self.contexts]
-        odds = np.minimum(self.hits * self.below[-1] // self.misses, self.below[-1] << 9)
-        weight = odds[rows, self.run]
-        self.swapped = self.guess[0] > self.guess[1]
-        self.low = np.minimum(*self.guess)
-        self.high = np.maximum(*self.guess)
-        self.low_weight = np.where(self.swapped, weight[1], weight[0])
-        self.high_weight = np.where(self.swapped, weight[0], weight[1])
-        self.total = self.below[-1] + self.low_weight + self.high_weight
+        seen = self.below[-1]
+        self.contexts = [last & (_CONTEXTS - 1), (last * 40_503 + earlier * 77_731 + 1) & (_CONTEXTS - 1)]
+        found = [states[context] for states, context in zip(self.states, self.contexts)]
+        self.runs = [state & (_RUNS - 1) for state in found]
+        self.guesses = [state >> _RUN_BITS for state in found]
+        odds = [np.minimum(hits * seen // misses, seen << 9) for misses, hits in self.outcomes]
+        self.weights = [of_run[run] for of_run, run in zip(odds, self.runs)]
+        self.total = self.weights[0] + self.weights[1] + seen
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        start = self.below[ids] + self.low_weight * (self.low < ids) + self.high_weight * (self.high < ids)
-        size = self.counts_at(ids) + self.low_weight * (self.low == ids) + self.high_weight * (self.high == ids)
+        start, size = self.below[ids], self.counts[ids]
+        for guess, weight in zip(self.guesses, self.weights):
+            start += weight * (guess < ids)
+            size += weight * (guess == ids)
         return start, size
 
-    def counts_at(self, ids: np.ndarray) -> np.ndarray:
-        return self.below[ids + 1] - self.below[ids]
-
     def find(self, target: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the targets."""
-        past_low = target >= self.below[self.low + 1] + self.low_weight
-        rest = target - np.where(past_low, self.low_weight, 0)
-        past_high = past_low & (rest >= self.below[self.high + 1] + self.high_weight)
-        rest -= np.where(past_high, self.high_weight, 0)
-        is_low = ~past_low & (rest >= self.below[self.low])
-        is_high = past_low & ~past_high & (rest >= self.below[self.high])
-        same = self.low == self.high
-        if same.any():  # both weights lie on one id
-            both = self.low_weight + self.high_weight
-            start = self.below[self.low]
-            inside = same & (target >= start) & (target < self.below[self.low + 1] + both)
-            after = same & (target >= self.below[self.low + 1] + both)
-            is_low, is_high = np.where(same, inside, is_low), is_high & ~same
-            rest = np.where(same, np.where(after, target - both, target), rest)
-        ids = np.where(is_high, self.high, self.low)
-        other = np.flatnonzero(~(is_low | is_high))
-        ids[other] = np.searchsorted(self.below, rest[other], side="right") - 1
+        (one, two), (one_weight, two_weight) = self.guesses, self.weights
+        low_weight = np.where(one < two, one_weight, two_weight)
+        high_weight = one_weight + two_weight - low_weight
+        # Without the added weights, each target still lies in the interval of its id.
+        for guess, weight in ((np.minimum(one, two), low_weight), (np.maximum(one, two), high_weight)):
+            target = target - np.minimum(np.maximum(target - self.below[guess], 0), weight)
+        # In ascending order, since neighbours in `below` are found much faster one after another.
+        keys = np.sort((target << 16) + np.arange(len(target)))
+        ids = np.empty(len(target), np.int64)
+        ids[keys & 0xFFFF] = np.searchsorted(self.below, keys >> 16, side="right") - 1
         return ids
 
     def learn(self, ids: np.ndarray, step: int) -> None:
-        hit = self.guess == ids
         for order in range(2):
-            run, context = self.run[order], self.contexts[order]
-            self.hits[order] += np.bincount(run[hit[order]], minlength=_RUNS)
-            self.misses[order] += np.bincount(run[~hit[order]], minlength=_RUNS)
-            self.runs[order][context] = np.where(hit[order], np.minimum(run + 1, _RUNS - 1), 0)
-            self.predicted[order][context] = ids
+            outcome = self.runs[order] + _RUNS * (self.guesses[order] == ids)
+            self.outcomes[order] += np.bincount(outcome, minlength=2 * _RUNS).reshape(2, _RUNS)
+            self.states[order][self.contexts[order]] = (ids << _RUN_BITS) + _NEXT_RUN[outcome]
         self.before[1, : len(ids)] = self.before[0, : len(ids)]
         self.before[0, : len(ids)] = ids
         self.fresh.append(ids)
@@ -121,17 +111,32 @@ def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     """The lanes whose first word can no longer change; cuts the widths of those
     that are too narrow to wait."""
     fixed = (low ^ (low + width)) < _TOP
-    narrow = ~fixed & (width < _BOTTOM)
+    narrow = width < _BOTTOM
     if narrow.any():
+        narrow &= ~fixed
         width[narrow] = (~low[narrow] + np.uint64(1)) & (_BOTTOM - np.uint64(1))
-    return np.flatnonzero(fixed | narrow)
+        fixed |= narrow
+    return np.flatnonzero(fixed)
+
+
+def _shifts(low: np.ndarray, width: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Moves settled words out of `low` until none is left; yields the lanes and
+    their words each time."""
+    lanes = _settled(low, width)
+    lows, widths = low[lanes], width[lanes]
+    while len(lanes):
+        yield lanes, lows >> np.uint64(48)
+        lows <<= _WORD
+        widths <<= _WORD
+        low[lanes], width[lanes] = lows, widths
+        again = _settled(lows, widths)  # only a lane that has just moved can move again
+        lanes, lows, widths = lanes[again], lows[again], widths[again]
 
 
 def encode_block(ids: np.ndarray) -> bytes:
     """The bytes of a block of at most `MOST` ids."""
     if len(ids) > MOST:
         raise ValueError(f"a block holds at most {MOST} ids")
-    ids = ids.astype(np.int64)
     lanes = -(-len(ids) // STEPS)
     alphabet = int(ids.max(initial=0)) + 1
     model = _Model(alphabet, lanes)
@@ -139,18 +144,16 @@ def encode_block(ids: np.ndarray) -> bytes:
     words: list[np.ndarray] = []
     owners: list[np.ndarray] = []
     for step in range(min(STEPS, len(ids))):
-        now = ids[step::STEPS]
+        now = ids[step::STEPS].astype(np.int64)  # a copy, whose ids lie side by side
         n = len(now)
         model.predict(n)
         start, size = model.interval(now)
         unit = width[:n] // model.total.astype(np.uint64)
         low[:n] += unit * start.astype(np.uint64)
         width[:n] = unit * size.astype(np.uint64)
-        while len(ready := _settled(low[:n], width[:n])):
-            words.append((low[ready] >> np.uint64(48)).astype("<u2"))
+        for ready, settled in _shifts(low[:n], width[:n]):
+            words.append(settled.astype("<u2"))
             owners.append(ready.astype(np.uint16))
-            low[ready] <<= _WORD
-            width[ready] <<= _WORD
         model.learn(now, step)
     for shift in (48, 32, 16, 0):
         words.append((low >> np.uint64(shift)).astype("<u2"))
@@ -169,14 +172,14 @@ def decode_block(data: bytes) -> np.ndarray:
     if magic != _MAGIC or zlib.crc32(body) != checksum:
         raise ValueError("damaged block of token ids")
     sizes = np.frombuffer(body, "<u4", lanes, _HEAD.size).astype(np.int64)
-    words = np.frombuffer(body, "<u2", offset=_HEAD.size + 4 * lanes).astype(np.uint64)
-    ids = np.empty(count, np.int64)
+    words = np.frombuffer(body, "<u2", offset=_HEAD.size + 4 * lanes)
+    ids = np.empty(count, np.uint32)
     model = _Model(alphabet, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, np.iinfo(np.uint64).max, np.uint64)
     at = np.cumsum(sizes) - sizes
     code = np.zeros(lanes, np.uint64)
     for _ in range(4):
-        code = (code << _WORD) | words[at]
+        code = (code << _WORD) | words[at].astype(np.uint64)
         at += 1
     for step in range(min(STEPS, count)):
         n = len(ids[step::STEPS])
@@ -186,11 +189,10 @@ def decode_block(data: bytes) -> np.ndarray:
         start, size = model.interval(now)
         low[:n] += unit * start.astype(np.uint64)
         width[:n] = unit * size.astype(np.uint64)
-        while len(ready := _settled(low[:n], width[:n])):
-            code[ready] = (code[ready] << _WORD) | words[at[ready]]
-            at[ready] += 1
-            low[ready] <<= _WORD
-            width[ready] <<= _WORD
+        for ready, _ in _shifts(low[:n], width[:n]):
+            place = at[ready]
+            code[ready] = (code[ready] << _WORD) | words[place].astype(np.uint64)
+            at[ready] = place + 1
         model.learn(now, step)
         ids[step::STEPS] = now
-    return ids.astype(np.uint32)
+    return ids

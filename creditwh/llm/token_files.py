@@ -27,6 +27,8 @@ from creditwh.llm.token_ids import word_encoder
 
 #: Ids of a block; a longer document has a block of its own.
 BLOCK = 1 << 20
+#: Characters of the texts that are encoded together, about.
+AT_ONCE = 1 << 24
 _BLOCKS = (
     "part int, block int, first long, tokens long, doc_ids binary, lengths binary, data array<binary>"
 )
@@ -61,13 +63,15 @@ def write_token_ids(docs: DataFrame, tokenizer_file: str, folder: str, end_id: i
             return pd.DataFrame([row])
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder(text), np.uint32(end_id))
-                if held and size + len(ids) > BLOCK:
-                    yield packed()
-                    block, first, held, size = block + 1, first + size, [], 0
-                held.append((doc_id, ids))
-                size += len(ids)
+            characters = np.cumsum([len(text or "") for text in batch["text"]])
+            for _, some in batch.groupby(characters // AT_ONCE):
+                for doc_id, ids in zip(some["doc_id"], encoder.encode_all(some["text"])):
+                    ids = np.append(ids, np.uint32(end_id))
+                    if held and size + len(ids) > BLOCK:
+                        yield packed()
+                        block, first, held, size = block + 1, first + size, [], 0
+                    held.append((doc_id, ids))
+                    size += len(ids)
         if held:
             yield packed()
 

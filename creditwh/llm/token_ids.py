@@ -9,19 +9,26 @@ which gives that token's id, goes through the library as a whole.  None counts a
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Plain text: Latin letters, single clause ends and the spaces between them.
-_NOT_PLAIN = re.compile("[^A-Za-zÀ-ÖØ-öø-ÿ ,.\n]|[,.][,.]")
-#: Characters of plain text that end a stretch of other text.
-GAP = 40
+#: Letters and numbers of Latin-1, in lower case.
+_LETTERS, _NUMBERS = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
+#: What is merged on its own in words of those characters, one word a line.
+_UNITS = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}\n]+"
+)
+#: All other characters, and the two of Latin-1 that are white space outside ASCII.
+_FOREIGN = r"[^\x01-\x{ff}]|[\x{85}\x{a0}]"
 
 #: How byte-level BPE splits a text before merging.
 BYTE_LEVEL_PATTERN = (
@@ -57,9 +64,10 @@ class WordEncoder:
     """Encodes texts for a tokenizer that drops white space and marks the end of
     a word in its tokens (`</w>`).
 
-    No token reaches across white space, so a text may be cut there.  Stretches
-    of plain text have their words marked by a zero byte and go through
-    `tiktoken`; everything else goes through `tokenizers`.
+    No token reaches across white space, so a word has the same ids wherever it
+    stands, and those of many texts are worked out once for each distinct word.
+    Words in Latin letters go through `tiktoken`, with a zero byte for each end of
+    word; all others go through `tokenizers`.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -70,31 +78,45 @@ class WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         ranks = _ranks({token: i for token, i in vocabulary.items() if token not in special})
         self._merges = tiktoken.Encoding(
-            "words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={}
+            "words", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={}
         )
-
-    def _plain(self, text: str) -> list[int]:
-        for mark, by in ((",", "\0,\0"), (".", "\0.\0"), (" ", "\0"), ("\n", "\0")):
-            text = text.replace(mark, by)
-        return self._merges.encode_ordinary(text.lower() + "\0")
+        self._line_end = ranks[b"\n"]
+
+    def _library(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of_words(self, words: pa.Array) -> tuple[pa.LargeListArray, np.ndarray]:
+        """Lists of ids, and the place of each word's list among them."""
+        foreign = pc.match_substring_regex(words, _FOREIGN).to_numpy(zero_copy_only=False)
+        latin = words.filter(pa.array(~foreign))
+        lines = pc.binary_join(pa.ListArray.from_arrays([0, len(latin)], latin), "\n")[0].as_py()
+        lines += "\n" * (len(latin) > 0)
+        ids = self._merges.encode_to_numpy(_UNITS.sub("\\g<0>\0", lines.lower()))
+        ends = np.flatnonzero(ids == self._line_end)
+        others = self._library(words.filter(pa.array(foreign)).to_pylist())
+        sizes = np.concatenate([np.diff(ends, prepend=-1) - 1, np.array([len(o) for o in others], np.int64)])
+        ids = np.concatenate([np.delete(ids, ends), np.array([*itertools.chain(*others)], np.uint32)])
+        place = np.empty(len(words), np.int64)
+        place[np.argsort(foreign, kind="stable")] = np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), ids), place
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The ids of each text; the more texts at once, the less work for each."""
+        texts = [text or "" for text in texts]
+        whole = {i: self._library([text])[0] for i, text in enumerate(texts) if self._has_special(text)}
+        rest = pa.array(["" if i in whole else text for i, text in enumerate(texts)], pa.string())
+        words = pc.ascii_split_whitespace(rest)
+        coded = words.values.dictionary_encode()
+        lists, place = self._ids_of_words(coded.dictionary)
+        found = lists.take(pa.array(place[coded.indices.to_numpy()]))
+        ends = found.offsets.to_numpy()[words.offsets.to_numpy()]
+        encoded = np.split(found.values.to_numpy(), ends[1:-1])
+        for i, ids in whole.items():
+            encoded[i] = np.array(ids, np.uint32)
+        return encoded
 
     def __call__(self, text: str | None) -> np.ndarray:
-        text = text or ""
-        if self._has_special(text):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        ids: list[int] = []
-        done = 0
-        while other := _NOT_PLAIN.search(text, done):
-            start = 1 + max(text.rfind(" ", done, other.start()), text.rfind("\n", done, other.start()), done - 1)
-            end = other.end()
-            while (after := _NOT_PLAIN.search(text, end, end + GAP)):
-                end = after.end()
-            ends = [at for at in (text.find(" ", end), text.find("\n", end)) if at >= 0]
-            end = min(ends, default=len(text))
-            ids += self._plain(text[done:start])
-            ids += self._tokenizer.encode_batch_fast([text[start:end]], add_special_tokens=False)[0].ids
-            done = end
-        return np.array(ids + self._plain(text[done:]), np.uint32)
+        return self.encode_all([text])[0]
 
 
 @functools.lru_cache(maxsize=1)

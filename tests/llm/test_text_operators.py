@@ -19,7 +19,7 @@ from creditwh.llm.block_labeller import BlockLabeller
 from creditwh.llm.html_blocks import page_blocks
 from creditwh.llm.main_text import main_text
 from creditwh.llm.shingles import word_shingles
-from creditwh.llm.token_ids import byte_encoder, word_encoder
+from creditwh.llm.token_ids import WordEncoder, byte_encoder, word_encoder
 
 #: Columns that a caller may have besides doc_id and text.
 EXTRA = "doc_id long, text string, source string, row long, key string, size int"
@@ -99,6 +99,20 @@ def test_encoders_give_the_ids_of_the_tokenizer(texts, name, encoder):
         assert encoder(tokenizer(name))(text).tolist() == expected
 
 
+def test_texts_encoded_together_share_the_work_for_their_words(texts, monkeypatch):
+    path = tokenizer("word_bpe_49k.json")
+    encoder, plain = WordEncoder(path), Tokenizer.from_file(path)
+    worked_out = []
+    ids_of_words = encoder._ids_of_words
+    monkeypatch.setattr(encoder, "_ids_of_words", lambda words: worked_out.extend(words.to_pylist()) or ids_of_words(words))
+    # Made up for the test, with odd white space and control characters.
+    odd = ["10\u00a0km don't\x85stop", "a\x1cb\x00c ²½ª", "'S'll!'d", "İΣ ΑΣ e\u0301 \u0301e", "b <|endoftext|> b", "中文 中文"]
+    together = [*texts, *odd, *texts]
+    for text, ids in zip(together, encoder.encode_all(together), strict=True):
+        assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
+    assert len(worked_out) == len(set(worked_out)) < 1000
+
+
 @pytest.mark.parametrize(
     "ids",
     [[], [7], [3] * 5000, list(range(600)), [2**20, 0] * 300, np.random.default_rng(1).zipf(1.3, 20_000) % 49_408],
